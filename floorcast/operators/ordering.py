@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorcast.session import pinned
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -33,7 +35,7 @@ def row_ordinal(df: DataFrame, date: str = "date", key: str = "row_key", name: s
     """Number rows ``1..n`` in ``(date, key)`` order, distributed across partitions."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n_parts, *date_order(date, key))
+    ordered = pinned(df.repartitionByRange(n_parts, *date_order(date, key))
                .sortWithinPartitions(*date_order(date, key))
                .withColumn("_mid", F.monotonically_increasing_id())
                .withColumn("_pid", F.shiftrightunsigned("_mid", _LOCAL_BITS))

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorcast.operators.running import running_totals
+
 
 def _null_safe_keys(left: str, right: str, keys: list[str]) -> Column | None:
     cond = None
@@ -35,18 +37,8 @@ def value_counts_ranked(values: DataFrame, value_col: str, group_cols: list[str]
     g = list(group_cols)
     vc = (values.where(F.col(value_col).isNotNull())
           .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n")))
-    ranged = (vc.repartitionByRange(*[F.col(c) for c in g + [value_col]])
-              .withColumn("_pid", F.spark_partition_id()))
-    running = Window.partitionBy("_pid", *g).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_cum", F.sum("_n").over(running))
-    totals = local.groupBy("_pid", *g).agg(F.max("_cum").alias("_tot"))
-    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *g, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    joined = local.alias("L").join(offsets.alias("O"), _null_safe_keys("L", "O", ["_pid"] + g), "inner")
-    hi = F.col("L._cum") + F.col("O._off")
-    return joined.select(*[F.col(f"L.{c}").alias(c) for c in g], F.col(f"L.{value_col}").alias(value_col),
-                         F.col("L._n").alias("_n"), (hi - F.col("L._n")).alias("_lo"), hi.alias("_hi"))
+    ranked = running_totals(vc, g, [F.col(value_col).asc()], {"_hi": F.col("_n")})
+    return ranked.select(*g, value_col, "_n", (F.col("_hi") - F.col("_n")).alias("_lo"), "_hi")
 
 
 def values_at_ranks(values: DataFrame, value_col: str, group_cols: list[str],

@@ -45,3 +45,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/floorcast/{job}/{uuid.uuid4().hex}"
+
+
+def pinned(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where one intermediate is read twice and both reads must see the
+    same partitioning (for example partition ids after a range shuffle): the
+    reliable checkpoint fixes it once and cuts the lineage, so a lost
+    executor cannot recompute a different layout.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
