@@ -38,6 +38,24 @@ def _as_text(df: DataFrame, c: str) -> F.Column:
     return col.cast("string")
 
 
+def _sketchable(df: DataFrame, c: str) -> F.Column:
+    """A column in a type the HyperLogLog sketch accepts, one-to-one with its values."""
+    dtype = df.schema[c].dataType
+    col = F.col(c)
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(col.cast("timestamp"))
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return col
+    return _as_text(df, c)
+
+
+def sketch_distinct(df: DataFrame, c: str, lg_k: int = 14) -> F.Column:
+    """Estimated distinct non-null values of ``c`` (about 1% error at ``lg_k`` 14)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k))
+
+
 def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Exact distinct values per column, null counted as one more value.
 
@@ -55,18 +73,19 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         "column_name", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
 
 
-def approx_distinct_counts(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01,
+def approx_distinct_counts(df: DataFrame, cols: list[str] | None = None, lg_k: int = 14,
                            exact_below: int = 1000) -> DataFrame:
     """Distinct counts from HyperLogLog sketches, exact for small columns.
 
-    One pass estimates every column; columns estimated below ``exact_below``
-    are then counted exactly, which bounds that second pass by the estimate.
+    One pass builds a HyperLogLog sketch per column; columns estimated below
+    ``exact_below`` are then counted exactly, so the second pass is bounded by
+    the estimate.
     Null counts as a value, as in :func:`distinct_counts`.
     """
     cols = list(cols or df.columns)
     aggs = []
     for i, c in enumerate(cols):
-        aggs += [F.approx_count_distinct(c, rsd).alias(f"a{i}"), F.count_if(F.col(c).isNull()).alias(f"z{i}")]
+        aggs += [sketch_distinct(df, c, lg_k).alias(f"a{i}"), F.count_if(F.col(c).isNull()).alias(f"z{i}")]
     est = df.agg(*aggs).first()
     approx = {c: int(est[f"a{i}"]) + (1 if est[f"z{i}"] > 0 else 0) for i, c in enumerate(cols)}
     small = [c for c in cols if approx[c] <= exact_below]
@@ -123,7 +142,7 @@ def infer_roles(df: DataFrame, cfg: PriceConfig = DEFAULT, exact_below: int = 10
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs += [F.count(c).alias(f"c{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-                 F.approx_count_distinct(c, 0.01).alias(f"a{i}")]
+                 sketch_distinct(df, c, 12).alias(f"a{i}")]
     s = df.agg(*aggs).first()
     rows = s["_rows"]
     roles, recount = {}, []
