@@ -97,23 +97,20 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    One pass computes the co-moments of all pairs with Spark's numerically
-    stable regression aggregates; a constant column or fewer than two rows
-    gives null rather than an error.
+    Each row is expanded into its column pairs and grouped by pair with
+    Spark's numerically stable co-moment aggregates, combined map-side, so
+    the shuffle carries one row per pair per task.  A constant column or
+    fewer than two rows gives null rather than an error.
     """
     pairs = list(combinations_with_replacement(cols, 2))
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy{i}"),
-                 F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{i}"),
-                 F.regr_syy(F.col(b), F.col(a)).alias(f"syy{i}")]
-    stats = data.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")))
-        r = F.when((F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0), r)
-        entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), r.alias("r")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", "e.r")
+    entries = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                        F.col(b).cast("double").alias("y")) for a, b in pairs]
+    long_df = df.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    stats = long_df.groupBy("a", "b").agg(F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+                                          F.regr_syy("y", "x").alias("syy"))
+    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    both = F.array(F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
+                   F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return (stats.select(F.explode(F.array_distinct(both)).alias("k"), r.alias("r"))
+            .select("k.a", "k.b", "r"))

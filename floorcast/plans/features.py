@@ -6,6 +6,8 @@ one block in long or array form, so the encoders can be checked one by one.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from floorcast.ml.features import features_array, one_hot_widths, scaled_label,
 from floorcast.ml.price_model import FeatureModel, PriceModel, fit_feature_model
 from floorcast.session import new_work_dir
 from floorcast.sources.tables import auctions
+from floorcast.sql import TRIMMED_ROWS_SQL
 
 
 def _fitted(spark: SparkSession, root: str) -> tuple[FeatureModel, DataFrame]:
@@ -99,7 +102,64 @@ def auction_feature_build(spark: SparkSession, root: str, out: str | None = None
 
 def save_feature_state(model: FeatureModel, out: str) -> None:
     """Write the statistics that define trimming, roles and the label beside the pipeline."""
-    import json
     spark = SparkSession.active()
     state = json.dumps(model.state.__dict__, sort_keys=True, default=str)
     spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").text(f"{out}/state")
+
+
+# Reference SQL.  The column lists are this table's current roles: the
+# low-cardinality ids (in table order) and the frequency-encoded ids.
+LOW_COLUMNS = ["site_id", "ad_type_id", "device_category_id", "line_item_type_id", "os_id", "monetization_channel_id"]
+ONE_HOT_COLUMNS = LOW_COLUMNS + ["advertiser_id_bucket"]
+FREQUENCY_COLUMNS = ["geo_id", "order_id", "ad_unit_id"]
+
+
+def _bucketed_sql() -> str:
+    return "WITH" + TRIMMED_ROWS_SQL + """,
+g AS (SELECT advertiser_id, count(*) AS n FROM trimmed GROUP BY advertiser_id),
+f AS (SELECT advertiser_id FROM g
+      WHERE ((20000 * n + (SELECT sum(n) FROM g)) // (2 * (SELECT sum(n) FROM g)))::DOUBLE / 100 > 1),
+b AS (SELECT trimmed.*, CASE WHEN EXISTS (SELECT 1 FROM f WHERE f.advertiser_id IS NOT DISTINCT FROM trimmed.advertiser_id)
+                             THEN advertiser_id ELSE 0 END AS advertiser_id_bucket FROM trimmed),
+idx AS (
+  SELECT column_name, value, n,
+         (row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value::VARCHAR) - 1)::INT AS idx,
+         (count(*) OVER (PARTITION BY column_name))::INT AS k
+  FROM (SELECT column_name, value, count(*) AS n FROM (""" + "\n    UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c}::BIGINT AS value FROM b" for c in ONE_HOT_COLUMNS) + """)
+        WHERE value IS NOT NULL GROUP BY column_name, value))"""
+
+
+STRING_INDEX_SQL = _bucketed_sql() + "\nSELECT column_name, value, n, idx, k FROM idx"
+
+ONE_HOT_ENCODE_SQL = _bucketed_sql() + """,
+widths AS (SELECT DISTINCT column_name, k FROM idx),
+cells AS (""" + "\n  UNION ALL ".join(
+    f"SELECT row_key, '{c}' AS column_name, {c}::BIGINT AS value FROM b" for c in ONE_HOT_COLUMNS) + """)
+SELECT cells.row_key, cells.column_name, widths.k AS width, idx.idx AS hot_pos
+FROM cells JOIN widths USING (column_name) LEFT JOIN idx ON idx.column_name = cells.column_name AND idx.value = cells.value"""
+
+
+def _frequency_sql() -> str:
+    return "WITH" + TRIMMED_ROWS_SQL + """,
+enc AS (SELECT row_key, """ + ", ".join(
+        f"count(*) OVER (PARTITION BY {c}) AS {c}_freq" for c in FREQUENCY_COLUMNS) + " FROM trimmed)"
+
+
+MINMAX_SCALE_SQL = _frequency_sql() + "\n" + "UNION ALL\n".join(
+    f"""SELECT row_key, '{c}_freq' AS column_name,
+       CASE WHEN max({c}_freq) OVER () = min({c}_freq) OVER () THEN 0.5
+            ELSE ({c}_freq - min({c}_freq) OVER ())::DOUBLE / (max({c}_freq) OVER () - min({c}_freq) OVER ()) END AS value
+FROM enc
+""" for c in FREQUENCY_COLUMNS)
+
+STANDARD_SCALE_SQL = ("WITH" + TRIMMED_ROWS_SQL + """,
+s AS (SELECT stddev_samp(measurable_impressions) AS s FROM trimmed)
+SELECT row_key, measurable_impressions,
+       CASE WHEN measurable_impressions IS NULL THEN NULL
+            WHEN s.s IS NULL OR s.s = 0 THEN 0.0 ELSE measurable_impressions / s.s END AS scaled
+FROM trimmed, s""")
+
+SCALE_TARGET_SQL = ("WITH" + TRIMMED_ROWS_SQL + """,
+s AS (SELECT stddev_samp(cpm) AS s FROM trimmed)
+SELECT row_key, cpm, CASE WHEN s.s IS NULL OR s.s = 0 THEN 0.0 ELSE cpm / s.s END AS label FROM trimmed, s""")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,11 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder.  The folder must be configured on the session.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # A single-machine session: its own disk is the shared folder.
+        path = tempfile.mkdtemp(prefix="floorcast-")
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
