@@ -9,8 +9,9 @@ task.
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import combinations_with_replacement
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,23 +95,75 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
                     "min", "p25", "p50", "p75", "max"))
 
 
+_PAIR_STATS = "a int, b int, n double, sa double, saa double, sab double, lo double, hi double"
+
+
+def _pair_moments(k: int, means: list[float]):
+    """Per-partition co-moments of every column pair over rows where both are present."""
+    mu = np.asarray(means, dtype="float64")
+    bit = (1 << np.arange(k, dtype="int64"))
+
+    def partial(batches):
+        n = np.zeros((k, k))
+        sa = np.zeros((k, k))
+        saa = np.zeros((k, k))
+        sab = np.zeros((k, k))
+        lo = np.full((k, k), np.inf)
+        hi = np.full((k, k), -np.inf)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            present = (pdf["_nulls"].to_numpy(dtype="int64")[:, None] & bit) == 0
+            x = pdf.iloc[:, :k].to_numpy(dtype="float64") - mu
+            x0 = np.where(present, x, 0.0)
+            m = present.astype("float64")
+            n += m.T @ m
+            sa += x0.T @ m
+            saa += (x0 * x0).T @ m
+            sab += x0.T @ x0
+            for j in range(k):
+                rows = present[:, j]
+                if rows.any():
+                    sub, mask = x[rows], present[rows]
+                    with np.errstate(all="ignore"):
+                        lo[:, j] = np.minimum(lo[:, j], np.min(sub, axis=0, initial=np.inf, where=mask))
+                        hi[:, j] = np.maximum(hi[:, j], np.max(sub, axis=0, initial=-np.inf, where=mask))
+        a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({"a": a.ravel().astype("int32"), "b": b.ravel().astype("int32"), "n": n.ravel(),
+                            "sa": sa.ravel(), "saa": saa.ravel(), "sab": sab.ravel(), "lo": lo.ravel(),
+                            "hi": hi.ravel()})
+
+    return partial
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    Each row is expanded into its column pairs and grouped by pair with
-    Spark's numerically stable co-moment aggregates, combined map-side, so
-    the shuffle carries one row per pair per task.  A constant column or
-    fewer than two rows gives null rather than an error.
+    Values are centred on their column means (one aggregate pass); each
+    partition then accumulates, with NumPy on Arrow batches, the counts,
+    sums, squares and cross products of every pair over rows where both are
+    present, and Spark sums those k x k partials.  A pair with fewer than two
+    rows, or a column constant over the pair's rows, gives null.
     """
-    pairs = list(combinations_with_replacement(cols, 2))
-    entries = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                        F.col(b).cast("double").alias("y")) for a, b in pairs]
-    long_df = df.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
-    stats = long_df.groupBy("a", "b").agg(F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
-                                          F.regr_syy("y", "x").alias("syy"))
-    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
-               F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
-    both = F.array(F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
-                   F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return (stats.select(F.explode(F.array_distinct(both)).alias("k"), r.alias("r"))
-            .select("k.a", "k.b", "r"))
+    k = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")) for c in cols]).first()
+    mu = [0.0 if m is None or m != m else float(m) for m in means]
+    nulls = sum((F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
+                F.lit(0)).cast("long")
+    data = df.select(*[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)], nulls.alias("_nulls"))
+    parts = data.mapInPandas(_pair_moments(k, mu), _PAIR_STATS)
+    tot = parts.groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("saa").alias("saa"),
+                                      F.sum("sab").alias("sab"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    t = tot.alias("t")
+    u = tot.alias("u")
+    # k x k partial sums: a fixed-size table joined with its transpose.
+    joined = t.join(F.broadcast(u), (F.col("t.a") == F.col("u.b")) & (F.col("t.b") == F.col("u.a")))
+    n = F.col("t.n")
+    cov = n * F.col("t.sab") - F.col("t.sa") * F.col("u.sa")
+    var_a = n * F.col("t.saa") - F.col("t.sa") * F.col("t.sa")
+    var_b = n * F.col("u.saa") - F.col("u.sa") * F.col("u.sa")
+    usable = (n >= 2) & ~(F.col("t.lo") == F.col("t.hi")) & ~(F.col("u.lo") == F.col("u.hi"))
+    r = F.when(usable, F.try_divide(cov, F.sqrt(var_a * var_b)))
+    names = F.array(*[F.lit(c) for c in cols])
+    return joined.select(F.element_at(names, F.col("t.a") + 1).alias("a"), F.element_at(names, F.col("t.b") + 1).alias("b"),
+                         r.alias("r"))

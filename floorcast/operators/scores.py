@@ -33,10 +33,25 @@ def latest_scores(scores: DataFrame) -> DataFrame:
             .select("run_id", "row_key", "_best.score_id", "_best.prediction", "_best.scored_at"))
 
 
+def null_count(cols: list[str]) -> F.Column:
+    """How many of ``cols`` are null in a row."""
+    return sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+
+
+def first_arrival_order(rows: DataFrame, key: str = "row_key", arrival: str = "loaded_at") -> F.Column:
+    """Sort struct choosing a key's first arrival: earliest ``arrival``, then fewest nulls, then smallest values."""
+    others = [c for c in rows.columns if c not in (key, arrival)]
+    return F.struct(F.col(arrival).alias(arrival), null_count(others).alias("_nulls"), *[F.col(c) for c in others])
+
+
 def first_arrivals(rows: DataFrame, key: str = "row_key", arrival: str = "loaded_at") -> DataFrame:
-    """The earliest-loaded row of every key (ties broken by the remaining columns)."""
+    """The earliest-loaded row of every key.
+
+    Copies loaded at the same instant are told apart by completeness (fewest
+    nulls), then by their values, so the choice is deterministic.
+    """
     others = [c for c in rows.columns if c not in (key, arrival)]
-    first = F.min(F.struct(arrival, *others)).alias("_first")
+    first = F.min(first_arrival_order(rows, key, arrival)).alias("_first")
     return (rows.groupBy(key).agg(first)
             .select(key, *[F.col(f"_first.{c}").alias(c) for c in [arrival] + others])
             .select(*rows.columns))

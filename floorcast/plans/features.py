@@ -107,35 +107,40 @@ def save_feature_state(model: FeatureModel, out: str) -> None:
     spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").text(f"{out}/state")
 
 
-# Reference SQL.  The column lists are this table's current roles: the
-# low-cardinality ids (in table order) and the frequency-encoded ids.
-LOW_COLUMNS = ["site_id", "ad_type_id", "device_category_id", "line_item_type_id", "os_id", "monetization_channel_id"]
-ONE_HOT_COLUMNS = LOW_COLUMNS + ["advertiser_id_bucket"]
+# Reference SQL.  One-hot columns follow the data: ids with 2..15 distinct values
+# (null counted) other than the advertiser, plus the bucketed advertiser.
+ID_COLUMNS = ["site_id", "ad_type_id", "geo_id", "device_category_id", "advertiser_id", "order_id",
+              "line_item_type_id", "os_id", "integration_type_id", "monetization_channel_id", "ad_unit_id"]
 FREQUENCY_COLUMNS = ["geo_id", "order_id", "ad_unit_id"]
 
 
 def _bucketed_sql() -> str:
+    candidates = [c for c in ID_COLUMNS if c != "advertiser_id"] + ["advertiser_id_bucket"]
     return "WITH" + TRIMMED_ROWS_SQL + """,
 g AS (SELECT advertiser_id, count(*) AS n FROM trimmed GROUP BY advertiser_id),
 f AS (SELECT advertiser_id FROM g
       WHERE ((20000 * n + (SELECT sum(n) FROM g)) // (2 * (SELECT sum(n) FROM g)))::DOUBLE / 100 > 1),
 b AS (SELECT trimmed.*, CASE WHEN EXISTS (SELECT 1 FROM f WHERE f.advertiser_id IS NOT DISTINCT FROM trimmed.advertiser_id)
                              THEN advertiser_id ELSE 0 END AS advertiser_id_bucket FROM trimmed),
+roles AS (""" + "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, (SELECT count(*) FROM (SELECT DISTINCT {c} FROM auction_results)) AS n_distinct"
+        for c in ID_COLUMNS) + """),
+one_hot AS (SELECT column_name FROM roles WHERE n_distinct BETWEEN 2 AND 15 AND column_name <> 'advertiser_id'
+            UNION ALL SELECT 'advertiser_id_bucket'),
+cells AS (SELECT * FROM (""" + "\n  UNION ALL ".join(
+        f"SELECT row_key, '{c}' AS column_name, {c}::BIGINT AS value FROM b" for c in candidates) + """)
+          WHERE column_name IN (SELECT column_name FROM one_hot)),
 idx AS (
   SELECT column_name, value, n,
          (row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value::VARCHAR) - 1)::INT AS idx,
          (count(*) OVER (PARTITION BY column_name))::INT AS k
-  FROM (SELECT column_name, value, count(*) AS n FROM (""" + "\n    UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, {c}::BIGINT AS value FROM b" for c in ONE_HOT_COLUMNS) + """)
-        WHERE value IS NOT NULL GROUP BY column_name, value))"""
+  FROM (SELECT column_name, value, count(*) AS n FROM cells WHERE value IS NOT NULL GROUP BY column_name, value))"""
 
 
 STRING_INDEX_SQL = _bucketed_sql() + "\nSELECT column_name, value, n, idx, k FROM idx"
 
 ONE_HOT_ENCODE_SQL = _bucketed_sql() + """,
-widths AS (SELECT DISTINCT column_name, k FROM idx),
-cells AS (""" + "\n  UNION ALL ".join(
-    f"SELECT row_key, '{c}' AS column_name, {c}::BIGINT AS value FROM b" for c in ONE_HOT_COLUMNS) + """)
+widths AS (SELECT column_name, coalesce(max(k), 0) AS k FROM one_hot LEFT JOIN idx USING (column_name) GROUP BY column_name)
 SELECT cells.row_key, cells.column_name, widths.k AS width, idx.idx AS hot_pos
 FROM cells JOIN widths USING (column_name) LEFT JOIN idx ON idx.column_name = cells.column_name AND idx.value = cells.value"""
 

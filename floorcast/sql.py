@@ -21,6 +21,9 @@ cpm_le AS (
 threshold AS (SELECT min(cpm) AS t FROM cpm_le WHERE le * 100 >= 95 * n),
 trimmed AS (SELECT priced.* FROM priced, threshold WHERE priced.cpm <= threshold.t)"""
 
+# Order choosing a key's first arrival: earliest load, then fewest nulls, then smallest values.
+FIRST_ARRIVAL_ORDER_SQL = """loaded_at, ((date IS NULL)::INT + (site_id IS NULL)::INT + (ad_type_id IS NULL)::INT + (geo_id IS NULL)::INT + (device_category_id IS NULL)::INT + (advertiser_id IS NULL)::INT + (order_id IS NULL)::INT + (line_item_type_id IS NULL)::INT + (os_id IS NULL)::INT + (integration_type_id IS NULL)::INT + (monetization_channel_id IS NULL)::INT + (ad_unit_id IS NULL)::INT + (total_impressions IS NULL)::INT + (total_revenue IS NULL)::INT + (viewable_impressions IS NULL)::INT + (measurable_impressions IS NULL)::INT + (revenue_share_percent IS NULL)::INT), date NULLS FIRST, site_id NULLS FIRST, ad_type_id NULLS FIRST, geo_id NULLS FIRST, device_category_id NULLS FIRST, advertiser_id NULLS FIRST, order_id NULLS FIRST, line_item_type_id NULLS FIRST, os_id NULLS FIRST, integration_type_id NULLS FIRST, monetization_channel_id NULLS FIRST, ad_unit_id NULLS FIRST, total_impressions NULLS FIRST, total_revenue NULLS FIRST, viewable_impressions NULLS FIRST, measurable_impressions NULLS FIRST, revenue_share_percent NULLS FIRST"""
+
 # Latest usable score per (run, row) and its earliest-loaded auction row.
 SCORED_PAIRS_SQL = """
 usable AS (
@@ -31,7 +34,7 @@ latest AS (
     FROM usable) WHERE rn = 1),
 first_rows AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY loaded_at) AS rn0
+    SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY """ + FIRST_ARRIVAL_ORDER_SQL + """) AS rn0
     FROM priced) WHERE rn0 = 1),
 pairs AS (
   SELECT latest.run_id, latest.score_id, latest.prediction, latest.scored_at, first_rows.*

@@ -1,7 +1,8 @@
 """First arrival of every auction row key, exactly once, from a stream.
 
 The state store keeps, per ``row_key``, the earliest-loaded row seen so far
-(``min`` of a struct led by ``loaded_at``) and the first and last micro-batch
+(``min`` of a struct led by ``loaded_at``, then completeness and values, as in
+:func:`floorcast.operators.scores.first_arrivals`) and the first and last micro-batch
 in which the key appeared (the batch timestamp, which Spark records in its
 offset log and reuses when a batch is replayed).  A key whose first and last
 batch are the current one is new; its earliest-loaded row in that batch is
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcast.config import DEFAULT
+from floorcast.operators.scores import first_arrival_order
 from floorcast.sources.schemas import AUCTION_SCHEMA
 
 AUCTION_COLUMNS = AUCTION_SCHEMA.fieldNames()
@@ -25,16 +27,15 @@ AUCTION_COLUMNS = AUCTION_SCHEMA.fieldNames()
 
 def first_arrival_updates(stream: DataFrame, key: str = DEFAULT.key, arrival: str = DEFAULT.arrival) -> DataFrame:
     """Per-key running state: earliest-loaded row and first/last batch seen (update mode)."""
-    others = [c for c in stream.columns if c not in (key, arrival)]
     return (stream.withColumn("_batch", F.current_timestamp()).groupBy(key)
-            .agg(F.min(F.struct(arrival, *others)).alias("_first"),
+            .agg(F.min(first_arrival_order(stream, key, arrival)).alias("_first"),
                  F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")))
 
 
 def new_first_rows(updates: DataFrame, key: str = DEFAULT.key) -> DataFrame:
     """Rows of keys first seen in this batch, as flat auction rows."""
     fresh = updates.where(F.col("_first_batch") == F.col("_last_batch"))
-    return fresh.select(key, "_first.*").select(*AUCTION_COLUMNS)
+    return fresh.select(key, "_first.*").drop("_nulls").select(*AUCTION_COLUMNS)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:

@@ -20,6 +20,11 @@ def test_matches_sql(spark, root, job, sql):
 
 
 def test_assembled_vector_is_the_blocks_in_order(spark, small_root):
+    from floorcast.ml.price_model import fit_feature_model
+    from floorcast.sources.tables import auctions
+    model, trimmed = fit_feature_model(auctions(spark, small_root))
+    trimmed.unpersist()
+    one_hot = model.layout.one_hot
     vectors = {r["row_key"]: r["features"] for r in features.assemble_features(spark, small_root).collect()}
     hot = {}
     for r in features.one_hot_encode(spark, small_root).collect():
@@ -30,7 +35,7 @@ def test_assembled_vector_is_the_blocks_in_order(spark, small_root):
     std = {r["row_key"]: r["scaled"] for r in features.standard_scale(spark, small_root).collect()}
     for key, vec in list(vectors.items())[:200]:
         want = []
-        for c in features.ONE_HOT_COLUMNS:
+        for c in one_hot:
             width, pos = hot[key][c]
             want += [1.0 if i == pos else 0.0 for i in range(width)]
         want += [mm[key][f"{c}_freq"] for c in features.FREQUENCY_COLUMNS] + [std[key]]
