@@ -130,6 +130,17 @@ class PriceModel:
         return cls(FeatureModel(pipeline, PriceState(**state)), trees)
 
 
+def spread_for_training(rows: DataFrame) -> DataFrame:
+    """Give the tree learner at least one partition per core.
+
+    Every boosting iteration runs one job per tree level over the cached
+    training rows; rows inherited from a scan of few large files would leave
+    most cores idle in every one of them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def run_id_at(ts: dt.datetime) -> str:
     """``model_YYYY_MM_DD_HH_MM_SS`` for a run started at ``ts``."""
     return ts.strftime("model_%Y_%m_%d_%H_%M_%S")
@@ -153,7 +164,7 @@ def train_price_model(auctions: DataFrame, params: dict | None = None, cfg: Pric
     try:
         data = features.with_label(features.transform(trimmed))
         cutoff = F.lit(cfg.cutoff)
-        train = data.where(F.col(cfg.date) < cutoff).select("features", "label").persist()
+        train = spread_for_training(data.where(F.col(cfg.date) < cutoff).select("features", "label")).persist()
         n_train = train.count()
         regressor = gbt_regressor(params)
         trees = regressor.fit(train)

@@ -192,3 +192,25 @@ b_{c} AS (SELECT s.*, (SELECT min({c}) FROM priced WHERE {c} >= s.q1 - 1.5 * (s.
     for c in BOX_COLUMNS) + "\n" + "\nUNION ALL ".join(
     f"SELECT column_name, n, q1, median, q3, lower_whisker::DOUBLE, upper_whisker::DOUBLE, n_low, n_high FROM b_{c}"
     for c in BOX_COLUMNS)
+
+
+def weekly_ad_unit_cpm(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly average trimmed CPM per ad unit, with the change from the unit's previous reported week.
+
+    Weeks start on Monday.  Rows are first reduced to one per (ad unit,
+    week) by a map-side-combined aggregation; the lag window then holds at
+    most one row per week for each ad unit.
+    """
+    from pyspark.sql import Window
+    weekly = (trimmed_auctions(spark, root).where(F.col("date").isNotNull())
+              .groupBy("ad_unit_id", F.date_trunc("week", F.col("date")).cast("date").alias("week"))
+              .agg(F.count(F.lit(1)).alias("n"), F.avg("cpm").alias("avg_cpm")))
+    prev = F.lag("avg_cpm").over(Window.partitionBy("ad_unit_id").orderBy("week"))
+    return weekly.select("ad_unit_id", "week", "n", "avg_cpm", (F.col("avg_cpm") - prev).alias("change_cpm"))
+
+
+WEEKLY_AD_UNIT_CPM_SQL = "WITH" + TRIMMED_ROWS_SQL + """,
+w AS (SELECT ad_unit_id, date_trunc('week', date)::DATE AS week, count(*) AS n, avg(cpm) AS avg_cpm
+      FROM trimmed WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT ad_unit_id, week, n, avg_cpm, avg_cpm - lag(avg_cpm) OVER (PARTITION BY ad_unit_id ORDER BY week) AS change_cpm
+FROM w"""

@@ -51,9 +51,26 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep per-key state in RocksDB unless the session chose a provider.
+
+    The first-arrival state has one entry per key ever seen, which outgrows
+    executor heap on large tables; RocksDB keeps it on local disk with the
+    checkpoint as its durable copy.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def start_first_arrivals(stream: DataFrame, on_batch, checkpoint: str, name: str | None = None,
                          available_now: bool = True):
     """Start the first-arrival query; ``on_batch(new_rows, batch_id)`` handles each batch."""
+    use_disk_backed_state(stream.sparkSession)
     updates = first_arrival_updates(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

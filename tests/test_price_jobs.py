@@ -17,6 +17,7 @@ CASES = [
     (prices.daily_advertiser_cpm, prices.DAILY_ADVERTISER_CPM_SQL),
     (prices.histogram, prices.HISTOGRAM_SQL),
     (prices.box_stats, prices.BOX_STATS_SQL),
+    (prices.weekly_ad_unit_cpm, prices.WEEKLY_AD_UNIT_CPM_SQL),
 ]
 
 
