@@ -44,16 +44,22 @@ def test_running_totals_match_sequential(spark):
             assert math.isclose(got[i][1], total, rel_tol=1e-9)
 
 
-def test_quantiles_match_brute_force(spark):
+import pytest
+
+
+@pytest.mark.parametrize("bracket_min_rows", [None, 0], ids=["full_sort", "sketch_bracketed"])
+def test_quantiles_match_brute_force(spark, bracket_min_rows):
     rows = _rows(5)
     df = spark.createDataFrame(rows, "id long, g string, v double")
     groups = {}
     for _, g, v in rows:
         if v is not None:
             groups.setdefault(g, []).append(v)
-    disc = {r["g"]: r["v"] for r in discrete_quantiles(df, "v", Fraction(95, 100), ["g"]).collect()}
+    disc = {r["g"]: r["v"] for r in discrete_quantiles(df, "v", Fraction(95, 100), ["g"],
+                                                        bracket_min_rows=bracket_min_rows).collect()}
     probs = [Fraction(1, 4), Fraction(1, 2), Fraction(95, 100)]
-    interp = {(r["g"], r["p_index"]): r["q"] for r in interpolated_quantiles(df, "v", probs, ["g"]).collect()}
+    interp = {(r["g"], r["p_index"]): r["q"] for r in interpolated_quantiles(
+        df, "v", probs, ["g"], bracket_min_rows=bracket_min_rows).collect()}
     for g, vals in groups.items():
         vals.sort()
         n = len(vals)
@@ -66,6 +72,15 @@ def test_quantiles_match_brute_force(spark):
             assert math.isclose(interp[(g, j)], want, rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_bracketed_threshold_on_auctions(spark, small_root):
+    from floorcast.operators.trimming import with_cpm
+    from floorcast.sources.tables import auctions
+    priced = with_cpm(auctions(spark, small_root)).select("cpm")
+    full = discrete_quantiles(priced, "cpm", Fraction(95, 100), bracket_min_rows=10 ** 12).first()
+    narrow = discrete_quantiles(priced, "cpm", Fraction(95, 100), bracket_min_rows=0).first()
+    assert full["cpm"] == narrow["cpm"] and full["n"] == narrow["n"]
+
+
 def test_row_ordinal_with_hot_day_and_repeats(spark):
     # A third of the rows share one day; some rows repeat exactly; one day is null.
     rows = [(i // 2 if i % 5 == 0 else i, "2019-06-01" if i % 3 == 0 else (None if i % 11 == 0 else f"2019-06-{i % 20 + 2:02d}"))
