@@ -24,10 +24,10 @@ from floorcast.operators.profiling import infer_roles
 
 log = logging.getLogger(__name__)
 
-# Boosting settings: the reference script's and the notebook's, in the
-# gradient-boosting library's own terms (trees, depth, learning rate, bins, seed).
-REFERENCE_TREES = {"n_estimators": 250, "max_depth": 6, "learning_rate": 0.3, "max_bin": 256, "random_state": 42}
-NOTEBOOK_TREES = {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.3, "max_bin": 256, "random_state": 42}
+# Boosting settings in tree-library terms (trees, depth, learning rate, bins, seed):
+# the full production setting and a quicker exploratory one.
+FULL_TREES = {"n_estimators": 250, "max_depth": 6, "learning_rate": 0.3, "max_bin": 256, "random_state": 42}
+QUICK_TREES = {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.3, "max_bin": 256, "random_state": 42}
 
 _ACCEPTED = {"n_estimators", "max_depth", "learning_rate", "max_bin", "random_state"}
 
@@ -41,7 +41,7 @@ def gbt_regressor(params: dict, features: str = "features", label: str = "label"
     unknown = set(params) - _ACCEPTED
     if unknown:
         raise ValueError(f"unsupported boosting parameters: {sorted(unknown)}")
-    p = {**REFERENCE_TREES, **params}
+    p = {**FULL_TREES, **params}
     return GBTRegressor(featuresCol=features, labelCol=label, lossType="squared",
                         maxIter=int(p["n_estimators"]), maxDepth=int(p["max_depth"]),
                         stepSize=float(p["learning_rate"]) / 2.0, maxBins=int(p["max_bin"]),
@@ -159,7 +159,7 @@ def train_price_model(auctions: DataFrame, params: dict | None = None, cfg: Pric
                       started: dt.datetime | None = None) -> TrainingResult:
     """Trim, build features, split by date, fit boosted trees and score the test rows."""
     started = started or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    params = {**REFERENCE_TREES, **(params or {})}
+    params = {**FULL_TREES, **(params or {})}
     features, trimmed = fit_feature_model(auctions, cfg)
     try:
         data = features.with_label(features.transform(trimmed))

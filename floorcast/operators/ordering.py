@@ -26,7 +26,7 @@ def sort_by_date(df: DataFrame, date: str = "date", key: str = "row_key") -> Dat
 
 
 def preview_rows(df: DataFrame, n: int = 20, date: str = "date", key: str = "row_key") -> DataFrame:
-    """First ``n`` rows in date order: a per-partition top-k merged on the driver."""
+    """First ``n`` rows in date order: a top-k per partition, merged into one small result."""
     return df.orderBy(*date_order(date, key)).limit(n)
 
 

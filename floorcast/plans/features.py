@@ -107,7 +107,7 @@ def save_feature_state(model: FeatureModel, out: str) -> None:
     spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").text(f"{out}/state")
 
 
-# Reference SQL.  One-hot columns follow the data: ids with 2..15 distinct values
+# Result SQL.  One-hot columns follow the data: ids with 2..15 distinct values
 # (null counted) other than the advertiser, plus the bucketed advertiser.
 ID_COLUMNS = ["site_id", "ad_type_id", "geo_id", "device_category_id", "advertiser_id", "order_id",
               "line_item_type_id", "os_id", "integration_type_id", "monetization_channel_id", "ad_unit_id"]

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that states what the jobs return.
+"""Shared fragments of the SQL that states what the jobs return.
 
 The SQL is written for DuckDB over views named after the tables.  The jobs
 themselves are Spark DataFrame plans; the SQL is used by the tests.

@@ -1,4 +1,4 @@
-"""Category and encoding jobs against their reference SQL."""
+"""Category and encoding jobs against their result SQL."""
 
 import pytest
 

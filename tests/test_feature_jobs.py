@@ -1,4 +1,4 @@
-"""Feature blocks against their reference SQL, and the assembled vector against the blocks."""
+"""Feature blocks against their result SQL, and the assembled vector against the blocks."""
 
 import pytest
 

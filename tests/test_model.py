@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorcast.ml.features import one_hot_widths
-from floorcast.ml.price_model import NOTEBOOK_TREES, PriceModel, fit_feature_model, train_price_model
+from floorcast.ml.price_model import QUICK_TREES, PriceModel, fit_feature_model, train_price_model
 from floorcast.plans import features as feature_jobs
 from floorcast.plans.model import score_rows, scoring_rows
 from floorcast.sources.tables import auctions
 
-SMALL_TREES = {**NOTEBOOK_TREES, "n_estimators": 10}
+SMALL_TREES = {**QUICK_TREES, "n_estimators": 10}
 
 
 @pytest.fixture(scope="module")

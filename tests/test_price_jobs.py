@@ -1,4 +1,4 @@
-"""Price jobs against their reference SQL on the sf0.01 tables."""
+"""Price jobs against their result SQL on the sf0.01 tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Profiling, cleaning and ordering jobs against their reference SQL."""
+"""Profiling, cleaning and ordering jobs against their result SQL."""
 
 import pytest
 
