@@ -1,8 +1,8 @@
 """Stored model scores: de-duplication, pairing with auction rows, and errors.
 
-Scores and auction rows meet on ``row_key``.  Both sides are reduced to one
-row per key by grouped aggregations that combine map-side, and both end up
-hash-partitioned on ``row_key`` so the pairing join needs no further shuffle.
+Scores and auction rows meet on ``row_key``.  Both sides are first reduced by
+grouped aggregations that combine map-side (one score per run and key, one
+auction row per key), so a hot key never reaches the join as many rows.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from floorcast.functions.measures import vm_ratio
 from floorcast.sources.schemas import SCORED_OUTPUT_COLUMNS
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def usable_scores(scores: DataFrame) -> DataFrame:
     """Scores with a real (non-null, non-NaN) prediction."""
     p = F.col("prediction")
@@ -28,8 +24,8 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 def latest_scores(scores: DataFrame) -> DataFrame:
     """One usable score per ``(run_id, row_key)``: the latest ``scored_at``, then larger ``score_id``."""
     best = F.max(F.struct("scored_at", "score_id", "prediction")).alias("_best")
-    return (usable_scores(scores).repartition(_partitions(scores), "row_key")
-            .groupBy("row_key", "run_id").agg(best)
+    # Combined map-side, so a key scored many times costs one row per task before the shuffle.
+    return (usable_scores(scores).groupBy("run_id", "row_key").agg(best)
             .select("run_id", "row_key", "_best.score_id", "_best.prediction", "_best.scored_at"))
 
 
