@@ -20,9 +20,18 @@ def date_order(date: str = "date", key: str = "row_key") -> list[F.Column]:
     return [F.col(date).asc_nulls_first(), F.col(key).asc()]
 
 
+def _with_tiebreak(df: DataFrame) -> DataFrame:
+    """Add ``_tb``, the row's position in its input, so rows with equal sort keys can be split.
+
+    Without it a range partitioner keeps every copy of one (date, key) pair,
+    however many, in a single partition.
+    """
+    return df.withColumn("_tb", F.monotonically_increasing_id())
+
+
 def sort_by_date(df: DataFrame, date: str = "date", key: str = "row_key") -> DataFrame:
     """Global sort by date (nulls first) then key; Spark range-partitions the sort."""
-    return df.orderBy(*date_order(date, key))
+    return _with_tiebreak(df).orderBy(*date_order(date, key), F.col("_tb")).drop("_tb")
 
 
 def preview_rows(df: DataFrame, n: int = 20, date: str = "date", key: str = "row_key") -> DataFrame:
@@ -35,15 +44,16 @@ def row_ordinal(df: DataFrame, date: str = "date", key: str = "row_key", name: s
     """Number rows ``1..n`` in ``(date, key)`` order, distributed across partitions."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = pinned(df.repartitionByRange(n_parts, *date_order(date, key))
-               .sortWithinPartitions(*date_order(date, key))
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .withColumn("_pid", F.shiftrightunsigned("_mid", _LOCAL_BITS))
-               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    order = date_order(date, key) + [F.col("_tb")]
+    ordered = pinned(_with_tiebreak(df).repartitionByRange(n_parts, *order)
+                     .sortWithinPartitions(*order)
+                     .withColumn("_mid", F.monotonically_increasing_id())
+                     .withColumn("_pid", F.shiftrightunsigned("_mid", _LOCAL_BITS))
+                     .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a table whose size is the partition count.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
     return (ordered.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("long"))
-            .drop("_mid", "_pid", "_idx", "_off"))
+            .drop("_mid", "_pid", "_idx", "_off", "_tb"))

@@ -46,11 +46,13 @@ def values_at_ranks(values: DataFrame, value_col: str, group_cols: list[str],
     """The ``rank``-th smallest non-null value (1-based) for each row of ``ranks``.
 
     ``ranks`` holds ``group_cols`` and ``rank_col``; the result adds
-    ``value_col`` holding the value at that rank within the group.
+    ``value_col`` holding the value at that rank within the group.  ``ranks``
+    holds a few ranks per group and is broadcast, so the large ranked side is
+    never shuffled by group (a group may hold most of the values).
     """
     g = list(group_cols)
     ranked = value_counts_ranked(values, value_col, g)
-    r = (ranks if g else F.broadcast(ranks)).alias("R")
+    r = F.broadcast(ranks).alias("R")
     cond = (F.col(f"R.{rank_col}") > F.col("V._lo")) & (F.col(f"R.{rank_col}") <= F.col("V._hi"))
     keys = _null_safe_keys("R", "V", g)
     if keys is not None:

@@ -102,3 +102,15 @@ def test_correlation_edges(spark):
     assert math.isclose(r[("x", "x")], 1.0)
     assert r[("x", "c")] is None and r[("c", "c")] is None
     assert r[("x", "one")] is None and r[("one", "one")] is None
+
+
+def test_row_ordinal_splits_one_hot_key(spark):
+    # A third of the rows are copies of one (date, key) pair.
+    rows = [(7, "2019-06-01")] * 1000 + [(i, "2019-06-02") for i in range(2000)]
+    df = spark.createDataFrame(rows, "row_key long, d string").select("row_key", F.to_date("d").alias("date"))
+    numbered = row_ordinal(df, partitions=8)
+    got = sorted(r["num_id"] for r in numbered.collect())
+    assert got == list(range(1, 3001))
+    per_part = [n for n in numbered.where("row_key = 7").withColumn("p", F.spark_partition_id())
+                .groupBy("p").count().select("count").toPandas()["count"]]
+    assert len(per_part) > 1
