@@ -19,7 +19,7 @@ from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, Default
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorcast.operators.categories import broadcast_if_small, category_share, frequent_values
+from floorcast.operators.categories import BROADCAST_ROWS, category_share, frequent_values
 from floorcast.session import pinned
 
 
@@ -29,6 +29,9 @@ class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
     """Replace each id by the number of fitting rows holding it (null is a value).
 
     Values not seen at fit time encode to ``unseenCount`` (0 by default).
+    All columns are counted in one pass over an unpivoted ``(column, value)``
+    table, combined map-side, so a value holding most rows costs one row per
+    task before the shuffle.
     """
 
     unseenCount = Param(Params._dummy(), "unseenCount", "count given to values unseen at fit time",
@@ -41,10 +44,14 @@ class FrequencyEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsRead
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "FrequencyEncoderModel":
-        # Materialise the tables so the fitted model no longer depends on the fitting rows.
-        tables = {c: pinned(dataset.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n")))
-                  for c in self.getInputCols()}
-        model = FrequencyEncoderModel(tables=tables)
+        cols = self.getInputCols()
+        long_df = (dataset.select(*[F.col(c).cast("long").alias(c) for c in cols])
+                   .unpivot([], cols, "column_name", "value"))
+        # Materialised so the fitted model no longer depends on the fitting rows.
+        table = pinned(long_df.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+        sizes = {r["column_name"]: r["rows"] for r in
+                 table.groupBy("column_name").agg(F.count(F.lit(1)).alias("rows")).collect()}
+        model = FrequencyEncoderModel(tables={"counts": table}, sizesJson=json.dumps(sizes))
         return self._copyValues(model)
 
 
@@ -57,7 +64,7 @@ class _TablesWriter(MLWriter):
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession,
                                          extraMetadata={"tables": sorted(self.instance.tables)})
         for name, table in self.instance.tables.items():
-            table.coalesce(1).write.mode("overwrite").parquet(f"{path}/tables/{name}")
+            table.write.mode("overwrite").parquet(f"{path}/tables/{name}")
 
 
 class _TablesReader(MLReader):
@@ -76,20 +83,30 @@ class _TablesReader(MLReader):
 
 
 class FrequencyEncoderModel(Model, HasInputCols, HasOutputCols, MLReadable, MLWritable):
-    """Fitted frequency tables, one ``(value, n)`` table per input column."""
+    """Fitted counts: one ``(column_name, value, n)`` table covering every input column."""
 
     unseenCount = FrequencyEncoder.unseenCount
+    sizesJson = Param(Params._dummy(), "sizesJson", "rows of each column's count table, as JSON",
+                      typeConverter=TypeConverters.toString)
+    broadcastRows = Param(Params._dummy(), "broadcastRows", "largest count table joined by broadcast",
+                          typeConverter=TypeConverters.toInt)
 
-    def __init__(self, tables: dict[str, DataFrame] | None = None):
+    def __init__(self, tables: dict[str, DataFrame] | None = None, sizesJson: str = "{}"):
         super().__init__()
-        self._setDefault(unseenCount=0)
+        self._setDefault(unseenCount=0, sizesJson="{}", broadcastRows=BROADCAST_ROWS)
+        self._set(sizesJson=sizesJson)
         self.tables = dict(tables or {})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        sizes = json.loads(self.getOrDefault(self.sizesJson))
+        limit = self.getOrDefault(self.broadcastRows)
+        counts = self.tables["counts"]
         out = dataset
         for c, o in zip(self.getInputCols(), self.getOutputCols()):
-            t = broadcast_if_small(self.tables[c].select(F.col("value").alias("_fv"), F.col("n").alias("_fn")))
-            out = (out.join(t, out[c].eqNullSafe(t["_fv"]), "left")
+            t = counts.where(F.col("column_name") == c).select(F.col("value").alias("_fv"), F.col("n").alias("_fn"))
+            # Size known from fitting: broadcast small tables, shuffle-join (with skew handling) the rest.
+            t = F.broadcast(t) if sizes.get(c, limit + 1) <= limit else t
+            out = (out.join(t, out[c].cast("long").eqNullSafe(t["_fv"]), "left")
                    .withColumn(o, F.coalesce(F.col("_fn"), F.lit(self.getOrDefault(self.unseenCount))).cast("long"))
                    .drop("_fv", "_fn"))
         return out
