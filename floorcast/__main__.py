@@ -20,13 +20,15 @@ def main(argv: list[str] | None = None) -> None:
     train.add_argument("--cutoff", default=DEFAULT.cutoff.isoformat(), help="first report day of the test period")
     train.add_argument("--trees", type=int, default=250)
     train.add_argument("--depth", type=int, default=6)
+    train.add_argument("--fit-scope", choices=["kept", "train"], default="kept",
+                       help="fit trimming, encoders and scalers on all kept rows or on train-period rows only")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session()
     if not spark.sparkContext.getCheckpointDir():
         parser.error("set spark.checkpoint.dir to a shared folder (e.g. --conf spark.checkpoint.dir=...)")
     run_training(spark, args.input, args.output, dt.date.fromisoformat(args.cutoff),
-                 {"n_estimators": args.trees, "max_depth": args.depth}).show(5)
+                 {"n_estimators": args.trees, "max_depth": args.depth}, fit_scope=args.fit_scope).show(5)
 
 
 if __name__ == "__main__":

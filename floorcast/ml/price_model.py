@@ -156,14 +156,29 @@ class TrainingResult:
 
 
 def train_price_model(auctions: DataFrame, params: dict | None = None, cfg: PriceConfig = DEFAULT,
-                      started: dt.datetime | None = None) -> TrainingResult:
-    """Trim, build features, split by date, fit boosted trees and score the test rows."""
+                      started: dt.datetime | None = None, fit_scope: str = "kept") -> TrainingResult:
+    """Trim, build features, split by date, fit boosted trees and score the test rows.
+
+    ``fit_scope="kept"`` fits the threshold, encoders and scalers on all kept
+    rows, test period included; ``fit_scope="train"`` fits them on the
+    train period only, so nothing about the test rows leaks into the model,
+    and test rows are trimmed at the train-period threshold.
+    """
+    if fit_scope not in ("kept", "train"):
+        raise ValueError(f"fit_scope must be 'kept' or 'train', not {fit_scope!r}")
     started = started or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     params = {**FULL_TREES, **(params or {})}
-    features, trimmed = fit_feature_model(auctions, cfg)
+    cutoff = F.lit(cfg.cutoff)
+    if fit_scope == "train":
+        features, fitted_rows = fit_feature_model(auctions.where(F.col(cfg.date) < cutoff), cfg)
+        test_rows = trimming.trim_outliers(
+            trimming.with_cpm(auctions.where(F.col(cfg.date) >= cutoff), cfg), features.state.threshold)
+        trimmed = fitted_rows.unionByName(test_rows)
+    else:
+        features, trimmed = fit_feature_model(auctions, cfg)
+        fitted_rows = trimmed
     try:
         data = features.with_label(features.transform(trimmed))
-        cutoff = F.lit(cfg.cutoff)
         train = spread_for_training(data.where(F.col(cfg.date) < cutoff).select("features", "label")).persist()
         n_train = train.count()
         regressor = gbt_regressor(params)
@@ -180,4 +195,4 @@ def train_price_model(auctions: DataFrame, params: dict | None = None, cfg: Pric
         log.info("trained %s on %d rows: %s", features.state.run_id, n_train, regressor.extractParamMap())
         return TrainingResult(model, scored, stats["rmse"], n_train, stats["n"])
     finally:
-        trimmed.unpersist()
+        fitted_rows.unpersist()

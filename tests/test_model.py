@@ -67,3 +67,17 @@ def test_save_load_scores_identically_without_revenue(spark, small_root, trained
     assert a == b and len(a) > 0
     assert reloaded.state.threshold == trained.model.state.threshold
     assert score_rows(reloaded, rows).count() == rows.count()
+
+
+def test_train_only_fit_scope_ignores_test_rows(spark, small_root):
+    rows = auctions(spark, small_root)
+    result = train_price_model(rows, SMALL_TREES, fit_scope="train")
+    from floorcast.operators.trimming import cpm_threshold, with_cpm
+    train_threshold = cpm_threshold(with_cpm(rows.where("date < DATE '2019-06-23'")))
+    assert result.model.state.threshold == train_threshold
+    changed = rows.withColumn("total_revenue", F.when(F.col("date") >= "2019-06-23", F.col("total_revenue") * 50)
+                              .otherwise(F.col("total_revenue")))
+    again = train_price_model(changed, SMALL_TREES, fit_scope="train")
+    assert again.model.state.threshold == result.model.state.threshold
+    assert again.model.state.cpm_std == result.model.state.cpm_std
+    assert result.n_test > 0 and math.isfinite(result.rmse)
