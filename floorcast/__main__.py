@@ -8,7 +8,7 @@ import logging
 
 from floorcast.config import DEFAULT
 from floorcast.plans.model import run_training
-from floorcast.session import build_session
+from floorcast.session import build_session, shared_dir
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -25,8 +25,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session()
-    if not spark.sparkContext.getCheckpointDir():
-        parser.error("set spark.checkpoint.dir to a shared folder (e.g. --conf spark.checkpoint.dir=...)")
+    try:
+        shared_dir(spark)
+    except RuntimeError as err:
+        parser.error(f"{err} (e.g. --conf spark.checkpoint.dir=...)")
     run_training(spark, args.input, args.output, dt.date.fromisoformat(args.cutoff),
                  {"n_estimators": args.trees, "max_depth": args.depth}, fit_scope=args.fit_scope).show(5)
 

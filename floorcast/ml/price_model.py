@@ -192,7 +192,8 @@ def train_price_model(auctions: DataFrame, params: dict | None = None, cfg: Pric
         err = F.col("prediction") - F.col("label")
         stats = (scored.withColumn("label", scaled_label(F.col("cpm"), features.state.cpm_std))
                  .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse")).first())
-        log.info("trained %s on %d rows: %s", features.state.run_id, n_train, regressor.extractParamMap())
+        log.info("trained %s on %d rows: %s", features.state.run_id, n_train,
+                 {p.name: v for p, v in regressor.extractParamMap().items()})
         return TrainingResult(model, scored, stats["rmse"], n_train, stats["n"])
     finally:
         fitted_rows.unpersist()
