@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcast.ml.features import features_array, one_hot_widths, scaled_label, stage
-from floorcast.ml.price_model import FeatureModel, PriceModel, fit_feature_model
+from floorcast.ml.price_model import FeatureModel, fit_feature_model
 from floorcast.session import new_work_dir
 from floorcast.sources.tables import auctions
 from floorcast.sql import TRIMMED_ROWS_SQL

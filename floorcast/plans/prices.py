@@ -6,7 +6,6 @@ DataFrame.  The ``*_SQL`` constants state the same results in SQL.
 
 from __future__ import annotations
 
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

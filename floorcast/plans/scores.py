@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorcast.config import DEFAULT
 from floorcast.operators import scores as sc
 from floorcast.operators import trimming
 from floorcast.sources.tables import auctions, scores

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_matches_sql, duck, rows_of
+from conftest import assert_matches_sql, duck
 from floorcast.plans import prices
 
 CASES = [
