@@ -143,3 +143,26 @@ DASHBOARD_DAILY_PREDICTION_SQL = RESTORE_OUTPUT_COLUMNS_SQL.replace("SELECT * FR
 SELECT run_id, date, count(*) AS n, avg(cpm) AS avg_cpm, avg(predicted_cpm) AS avg_predicted_cpm,
        sum(total_revenue) AS total_revenue
 FROM restored GROUP BY run_id, date""")
+
+
+def score_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and report day: mean scaled prediction against mean scaled actual on trimmed test rows.
+
+    A run whose gap widens over the test period is degrading; the gap is in
+    the label's scaled units.
+    """
+    priced, stats = _context(spark, root)
+    kept = sc.kept_test_pairs(sc.scored_pairs(scores(spark, root), priced), stats.threshold)
+    actual = F.col("cpm") / F.lit(stats.std).cast("double")
+    return (kept.groupBy("run_id", "date")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("prediction").alias("mean_prediction"),
+                 F.avg(actual).alias("mean_actual"))
+            .withColumn("gap", F.col("mean_prediction") - F.col("mean_actual")))
+
+
+SCORE_DRIFT_BY_DAY_SQL = SCORES_SQL_PREFIX + """,
+kept AS (SELECT * FROM pairs WHERE cpm <= (SELECT t FROM threshold) AND date >= DATE '2019-06-23')
+SELECT run_id, date, count(*) AS n, avg(prediction) AS mean_prediction,
+       avg(cpm / (SELECT std FROM moments)) AS mean_actual,
+       avg(prediction) - avg(cpm / (SELECT std FROM moments)) AS gap
+FROM kept GROUP BY run_id, date"""
