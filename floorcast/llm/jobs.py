@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorcast.llm import exact_dedup, mixing, vector_search, warc
+from floorcast.llm import exact_dedup, mixing, simhash, toxicity, vector_search, warc
 from floorcast.llm.text import corpus_table
 from floorcast.session import new_work_dir
 
+# Documents that score this or more are toxic.
+TOXIC_FROM = 0.3
+
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which one of its exact copies stays."""
@@ -35,3 +38,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector id, among all vectors."""
     vectors = vector_search.usable_vectors(corpus_table(spark, tables_dir, "embeddings"))
     return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document its SimHash and the group of near duplicates it belongs to."""
+    return simhash.near_duplicates(corpus_table(spark, tables_dir, "documents"))
+
+
+def id_remainder(modulus: int) -> Column:
+    """Remainder of the CRC-32 of a document's id, written in digits: splits documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned without the labels of a held-out quarter."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    held_out = id_remainder(4) == 2
+    model = toxicity.fit(docs, corpus_table(spark, tables_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score",
+                                    (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
