@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorcast.llm import exact_dedup, mixing, simhash, toxicity, vector_search, warc
+from floorcast.llm import (exact_dedup, language_model, mixing, piece_sampling, simhash, token_counts, toxicity,
+                           vector_search, warc)
 from floorcast.llm.text import corpus_table
 from floorcast.session import new_work_dir
 
@@ -57,3 +58,24 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(docs, corpus_table(spark, tables_dir, "labels").where(~held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score",
                                     (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, characters and tokens by source and language, counted as the first batch of a new rollup."""
+    totals = token_counts.TokenTotals(spark, new_work_dir(spark, "token_totals"))
+    totals.commit("documents", corpus_table(spark, tables_dir, "documents"))
+    return totals.totals()
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled SentencePiece segmentation of every document."""
+    return piece_sampling.sample_pieces(corpus_table(spark, tables_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a model trained without a held-out tenth."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    held_out = id_remainder(10) == 0
+    model = language_model.train(docs.where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                    F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
