@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorcast.llm import (exact_dedup, language_model, mixing, piece_sampling, simhash, token_counts, toxicity,
-                           vector_search, warc)
+from floorcast.llm import (exact_dedup, language_model, mixing, piece_sampling, repeated_text, simhash,
+                           token_counts, toxicity, vector_search, warc)
 from floorcast.llm.text import corpus_table
 from floorcast.session import new_work_dir
 
@@ -79,3 +79,8 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_model.train(docs.where(~held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                     F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that earlier ones hold."""
+    return repeated_text.without_repeats(corpus_table(spark, tables_dir, "documents")).drop("kept")

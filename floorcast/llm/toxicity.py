@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -197,20 +198,39 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    def scorer(self):
+        """A function that scores a list of texts and remembers the words it has met."""
+        finder = MarkFinder(self.characters, self.weights)
+
+        def score(texts: list[str | None]) -> list[float]:
+            sums = (self.bias + sum(self.weights[f] for f in sorted(finder.features(t or ""))) for t in texts)
+            return [1 / (1 + math.exp(-max(-30, min(30, s)))) for s in sums]
+
+        return score
+
     def score(self, docs: DataFrame) -> DataFrame:
         """doc_id and score (0 to 1) of every whole text."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            model = shared.value
-            weights, finder = model.weights, MarkFinder(model.characters, model.weights)
+            score = shared.value.scorer()
             for batch in batches:
-                sums = [model.bias + sum(weights[f] for f in sorted(finder.features(t or "")))
-                        for t in batch["text"]]
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [1 / (1 + math.exp(-max(-30, min(30, s)))) for s in sums]})
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score(batch["text"].tolist())})
 
         return docs.select("doc_id", "text").mapInPandas(of, "doc_id long, score double")
 
+    def below(self, docs: DataFrame, limit: float) -> DataFrame:
+        """The rows of ``docs``, with all their columns, whose texts score less than ``limit``."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+        text_at = docs.columns.index("text")
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            score = shared.value.scorer()
+            for batch in batches:
+                yield batch.filter(pa.array([s < limit for s in score(batch.column(text_at).to_pylist())], pa.bool_()))
+
+        return docs.mapInArrow(keep, docs.schema)
+
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000, terms: int = 4096) -> ToxicityModel:
     """Learn from all ``docs`` how texts are written, and from a sample of ``labels`` (doc_id, toxic) what marks toxic ones.
