@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from floorcast.llm.text import staged
 
 WINDOW, GRAM = 50, 16
+SEVERAL = 64
 # Bytes of text handled at once, and behind each set.
 BLOCK_BYTES, SET_BYTES = 2 << 20, 3 << 20
 
@@ -55,7 +56,8 @@ def runs_by_gram(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     """Runs of neighbouring windows that share their smallest gram.
 
     ``ends`` are the ends of the texts in ``data``.  Returns first and last
-    window start, the gram's hash and its place after the first window's start.
+    window start, the gram's hash and its place after the first window's start,
+    with ``SEVERAL`` added if the run holds the gram more than once.
     """
     none = np.zeros(0, np.int64)
     if len(data) < WINDOW:
@@ -79,9 +81,18 @@ def runs_by_gram(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     last = stop[np.searchsorted(stop, first)]
     key = least[first]
     place = np.zeros(len(first), np.int64)
+    seen = np.zeros(len(first), np.int8)
     for i in range(span - 1, -1, -1):
-        place[hashes[first + i] == key] = i
-    return first, last, key, place
+        here = hashes[first + i] == key
+        place[here] = i
+        seen += here
+    several = seen > 1
+    left = np.flatnonzero(~several & (last > first))
+    for i in range(1, span + 1):
+        hit = hashes[first[left] + span - 1 + i] == key[left]
+        several[left[hit]] = True
+        left = left[~hit & (last[left] - first[left] > i)]
+    return first, last, key, place + SEVERAL * several
 
 
 def cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,64 +111,81 @@ def packed(*arrays: np.ndarray) -> bytes:
     return pa.compress(b"".join(np.ascontiguousarray(a).tobytes() for a in arrays), codec="zstd", asbytes=True)
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Suffix array of a shard, by doubling; every string ends in a symbol of its own below all letters."""
+def sorted_places(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Positions in the order of (high, low); ties stay in order. All values are below the length plus two."""
+    bits = (len(high) + 1).bit_length()
+    if 3 * bits > 63:
+        return np.lexsort((low, high))
+    # Sorting whole numbers is much faster than sorting positions by them.
+    return np.sort(high << 2 * bits | low << bits | np.arange(len(high))) & ((1 << bits) - 1)
+
+
+def suffix_order(symbols: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Suffix array of a shard, by doubling.
+
+    ``left`` counts the symbols from each place to the end of its string.
+    Equal suffixes stay in the order of their strings.
+    """
     _, rank = np.unique(symbols, return_inverse=True)
-    rank, width = rank.astype(np.int64), 1
+    rank, width, longest = rank.astype(np.int64), 1, int(left.max(initial=0))
     while True:
         after = np.zeros(len(rank), np.int64)
-        after[:-width] = rank[width:] + 1
-        key = rank * (len(rank) + 2) + after
-        order = np.argsort(key, kind="stable")
-        new = np.r_[0, np.cumsum(key[order][1:] != key[order][:-1])]
-        rank = np.empty_like(rank)
-        rank[order] = new
+        after[:-width] = np.where(left[:-width] > width, rank[width:] + 1, 0)
+        order = sorted_places(rank, after)
+        changed = (rank[order][1:] != rank[order][:-1]) | (after[order][1:] != after[order][:-1])
         width *= 2
-        if new[-1] == len(rank) - 1 or width >= len(rank):
+        if changed.all() or width >= longest:
             return order
+        rank[order] = np.r_[0, np.cumsum(changed)]
 
 
 class Shard:
-    """Strings with their suffix order and Burrows-Wheeler transform (0: a string's start)."""
+    """Strings with their suffix order and the pairs of letters before each suffix.
+
+    Two end marks follow each string, so that all but the marks' own suffixes
+    come behind some pair.  Letters are UTF-8 bytes plus one and marks are 0; as
+    UTF-8 has no bytes above 244, a pair fits 16 bits.
+    """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        n = len(offsets) - 1
-        self.strings = n
-        # Each string is followed by its own end mark.
-        self.ends = offsets[1:] + np.arange(n)
-        symbols = np.empty(len(data) + n, np.int64)
-        inner = np.ones(len(symbols), bool)
-        inner[self.ends] = False
-        symbols[inner] = data.astype(np.int64) + n
-        symbols[self.ends] = np.arange(n)
-        self.order = suffix_order(symbols)
-        before = np.where(inner, symbols - n + 1, 0)
-        self.transform = before[self.order - 1].astype(np.uint16)  # the first string follows the last end mark
+        self.strings = len(offsets) - 1
+        sizes = np.diff(offsets) + 2
+        self.ends = np.cumsum(sizes)
+        symbols = np.zeros(len(data) + 2 * self.strings, np.uint16)
+        left = np.repeat(self.ends, sizes) - np.arange(len(symbols))
+        symbols[left > 2] = data.astype(np.uint16) + 1
+        self.order = suffix_order(symbols, left)
+        # Suffixes that start a string or come one letter later have no pair before them.
+        into = np.repeat(sizes, sizes) - left
+        pairs = np.where(into >= 2, np.roll(symbols, 2) * 246 + np.roll(symbols, 1), 0)
+        self.pairs = pairs[self.order].astype(np.uint16)
 
 
 def interleave(left: Shard, right: Shard, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge two transforms up to ``depth`` characters.
+    """Merge two shards up to ``depth`` letters, an even number.
 
     Returns, in merged order, whether each suffix is of the right shard, and
-    the length of its common prefix with the one before (``depth`` for more).
-    Knowing the order by h characters, one pass over the merged transform gives
-    the order by h + 1: suffixes keep their order behind each character.
+    the length of its common prefix with the one before, rounded down to an
+    even number (``depth`` for more).  Knowing the order by h letters, one pass
+    over the merged pairs gives the order by h + 2: suffixes keep their order
+    behind each pair.
     """
-    marks = left.strings + right.strings
+    marks = 2 * (left.strings + right.strings)
     side = np.r_[np.zeros(len(left.order), bool), np.ones(len(right.order), bool)]
-    ends = np.r_[np.zeros(left.strings, bool), np.ones(right.strings, bool)]
+    # End marks sort first: of each string its last mark, then the one before, which is longer.
+    ends = np.tile(np.r_[np.zeros(left.strings, bool), np.ones(right.strings, bool)], 2)
     group = np.zeros(len(side), np.int32)
     common = np.full(len(side), depth, np.int16)
     common[0] = 0
     merged = np.empty(len(side), np.uint16)
-    for h in range(depth):
-        merged[~side], merged[side] = left.transform, right.transform
+    for h in range(0, depth, 2):
+        merged[~side], merged[side] = left.pairs, right.pairs
         source = np.argsort(merged, kind="stable")[marks:]
-        letter, behind = merged[source], group[source]
+        pair, behind = merged[source], group[source]
         side = np.r_[ends, side[source]]
         new = np.empty(len(side), bool)
         new[:marks + 1] = True
-        new[marks + 1:] = (letter[1:] != letter[:-1]) | (behind[1:] != behind[:-1])
+        new[marks + 1:] = (pair[1:] != pair[:-1]) | (behind[1:] != behind[:-1])
         common[new & (common == depth)] = h
         group = np.cumsum(new, dtype=np.int32)
     return side, common
@@ -173,8 +201,8 @@ def earliest_holders(data: np.ndarray, offsets: np.ndarray, holders: np.ndarray)
     owner = np.empty(len(side), np.int64)
     place = np.empty(len(side), np.int64)
     for own, shard, first, base in ((~side, shards[0], 0, 0), (side, shards[1], half, cut)):
-        string = np.searchsorted(shard.ends, shard.order)
-        owner[own], place[own] = string + first, shard.order - string + base
+        string = np.searchsorted(shard.ends, shard.order, side="right")
+        owner[own], place[own] = string + first, shard.order - 2 * string + base
     real = place < offsets[owner + 1]
     interval = np.flatnonzero(common < WINDOW)
     least = np.minimum.reduceat(holders[owner], interval)
@@ -184,14 +212,38 @@ def earliest_holders(data: np.ndarray, offsets: np.ndarray, holders: np.ndarray)
     return out
 
 
+def with_partners(offsets: np.ndarray, places: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings may share a window with another one, and a number for each gram.
+
+    Two strings share a window only if they agree on it around their common
+    gram, which leaves at least half of the rest on one side: they agree on the
+    16 bytes before the gram but one, or on the 16 behind it.
+    """
+    several_grams, places = places >= SEVERAL, places % SEVERAL
+    words = np.lib.stride_tricks.sliding_window_view(data, 8)
+    pair = lambda at: mixed_pair(*(np.ascontiguousarray(words[at + i]).view(np.uint64).ravel() for i in (0, 8)))
+    grams = pair(offsets[:-1] + places)
+    _, group, many = np.unique(grams, return_inverse=True, return_counts=True)
+    keep = many[group] > 1
+    several = np.zeros(len(many), bool)
+    several[group[several_grams]] = True
+    open_ = np.flatnonzero(keep & ~several[group])
+    at = offsets[:-1][open_] + places[open_]
+    partner = np.zeros(len(open_), bool)
+    side = (WINDOW - GRAM) // 2
+    for fits, shift in ((places[open_] >= side, -side), (offsets[1:][open_] - at >= GRAM + side, GRAM)):
+        own = np.flatnonzero(fits)
+        context = mixed_pair(pair(at[own] + shift), grams[open_[own]])
+        _, same, many = np.unique(context, return_inverse=True, return_counts=True)
+        partner[own[many[same] > 1]] = True
+    keep[open_] = partner
+    return keep, group
+
+
 def settle(docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, places: np.ndarray, data: np.ndarray) -> tuple:
     """Covered stretches (doc, start, end) of one set's strings."""
     offsets = np.r_[0, np.cumsum(lengths)]
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    at = offsets[:-1] + places
-    gram = mixed_pair(*(np.ascontiguousarray(words[at + i]).view(np.uint64).ravel() for i in (0, 8)))
-    _, group, many = np.unique(gram, return_inverse=True, return_counts=True)
-    keep = many[group] > 1
+    keep, group = with_partners(offsets, places, data)
     docs, starts, lengths, group, old = docs[keep], starts[keep], lengths[keep], group[keep], offsets[:-1][keep]
     if not len(docs):
         return docs, starts, starts

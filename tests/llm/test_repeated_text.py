@@ -58,11 +58,11 @@ def test_interleaving_equals_sorting():
     shard = lambda own: repeated_text.Shard(np.frombuffer(b"".join(own), np.uint8), np.r_[0, np.cumsum([len(s) for s in own])])
     left, right = shard(strings[:30]), shard(strings[30:])
     side, common = repeated_text.interleave(left, right, 12)
-    suffixes = sorted((s[i:], k >= 30) for k, s in enumerate(strings) for i in range(len(s) + 1))
+    suffixes = sorted((s[i:], k >= 30) for k, s in enumerate(strings) for i in (*range(len(s) + 1), len(s)))
     cut = [s[:12] for s, _ in suffixes]
     assert np.sum(common < 12) >= len(set(cut))
     merged = {False: iter(left.order), True: iter(right.order)}
-    texts = {False: b"\0".join(strings[:30]) + b"\0", True: b"\0".join(strings[30:]) + b"\0"}
+    texts = {False: b"\0\0".join(strings[:30]) + b"\0\0", True: b"\0\0".join(strings[30:]) + b"\0\0"}
     read = [texts[bool(s)][next(merged[bool(s)]):].split(b"\0")[0][:12] for s in side]
     assert read == cut
 
