@@ -257,8 +257,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000, terms: int = 4
     if total is None or not 0 < total.bad < total.n:
         return ToxicityModel(characters, {}, 3.0 if total is not None and total.bad else -3.0)
     # Terms far more frequent in toxic texts than chance allows, strongest first.
-    share = total.bad / total.n
-    gain = F.col("bad") * F.log(F.col("bad") / (F.col("n") * share))
+    expected = F.col("n") * (total.bad / total.n)
+    gain = F.when(F.col("bad") > expected, F.col("bad") * F.log(F.col("bad") / expected) - F.col("bad") + expected)
     ranked = by_term.where((F.col("term") != "") & (gain > LEAST_GAIN)).orderBy(gain.desc(), "term").limit(terms)
     pairs = used.join(F.broadcast(ranked.select("term")), "term", "left_semi").select("doc_id", "term").toPandas()
     truth = used.where("term = ''").select("doc_id", "toxic").toPandas().sort_values("doc_id")
