@@ -72,10 +72,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def class_triples(docs: DataFrame, own: dict[bytes, int]) -> DataFrame:
     """Counts of three classes in a row; a text begins as if two ends stood before it."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, total = dict(own), np.zeros(CLASSES ** 3, np.int64)
+        known, total = WordClasses(own), np.zeros(CLASSES ** 3, np.int64)
         for batch in batches:
+            if len(known) > 500_000:
+                known = WordClasses(own)
             for text in batch["text"]:
-                classes = classes_of(tokens(text), known)
+                classes = np.array([0, 0, *map(known.__getitem__, tokens(text))])
                 np.add.at(total, (classes[:-2] * CLASSES + classes[1:-1]) * CLASSES + classes[2:], 1)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"triple": seen, "n": total[seen]})
@@ -83,14 +85,12 @@ def class_triples(docs: DataFrame, own: dict[bytes, int]) -> DataFrame:
     return docs.select("text").mapInPandas(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
 
 
-def classes_of(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """Classes of a text's tokens after two ends; ``known`` grows by the words it meets, up to a bound."""
-    if len(known) > 500_000:
-        for word in [w for w, c in known.items() if c >= OWN_CLASS]:
-            del known[word]
-    for word in set(words) - known.keys():
-        known[word] = ending_class(word)
-    return np.array([0, 0, *map(known.__getitem__, words)])
+class WordClasses(dict):
+    """Classes of words; remembers the endings it has looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = ending_class(word)
+        return found
 
 
 def fit_log_bilinear(counts: np.ndarray, size: int = 24, noise: float = 20.0, steps: int = 300, rate: float = 0.05,
@@ -166,7 +166,7 @@ class LanguageModel:
 
         def first_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             m = shared.value
-            known, index = dict(m["own"]), {w: i for i, w in enumerate(m["listed"])}
+            index = {w: i for i, w in enumerate(m["listed"])}
             listed_n = np.array([*m["listed"].values(), 0], dtype=np.float64)
             listed_class = np.array([m["own"].get(w, -1) for w in m["listed"]] + [0])
             for i, w in enumerate(m["listed"]):
@@ -184,7 +184,7 @@ class LanguageModel:
                     rare = np.flatnonzero(at < 0)
                     rare_words = [words[r] for r in rare]
                     if len(rare):
-                        classes[rare] = [known.get(w) if w in known else ending_class(w) for w in rare_words]
+                        classes[rare] = [m["own"].get(w) or ending_class(w) for w in rare_words]
                     before = np.r_[0, 0, classes]
                     far, near = before[:-2], before[1:-1]
                     chance = m["next"][far, near, classes]
