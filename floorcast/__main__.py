@@ -15,7 +15,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="floorcast")
     sub = parser.add_subparsers(dest="command", required=True)
     train = sub.add_parser("train", help="train the reserve-price model and publish the run")
-    train.add_argument("--input", required=True, help="auction rows: Parquet, or CSV with a header")
+    train.add_argument("--input", required=True, help="auction rows")
+    train.add_argument("--format", choices=["parquet", "csv"], default="parquet",
+                       help="CSV needs a header; its columns are matched by name")
     train.add_argument("--output", required=True, help="output root for models, runs and scored rows")
     train.add_argument("--cutoff", default=DEFAULT.cutoff.isoformat(), help="first report day of the test period")
     train.add_argument("--trees", type=int, default=250)
@@ -30,7 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     except RuntimeError as err:
         parser.error(f"{err} (e.g. --conf spark.checkpoint.dir=...)")
     run_training(spark, args.input, args.output, dt.date.fromisoformat(args.cutoff),
-                 {"n_estimators": args.trees, "max_depth": args.depth}, fit_scope=args.fit_scope).show(5)
+                 {"n_estimators": args.trees, "max_depth": args.depth}, fit_scope=args.fit_scope,
+                 input_format=args.format).show(5)
 
 
 if __name__ == "__main__":

@@ -2,8 +2,8 @@
 
 Feature vector, in order: one-hot vectors of the low-cardinality ids (table
 order), the one-hot vector of the bucketed advertiser, the min-max scaled
-frequency encodings of the remaining high-cardinality ids (table order), and
-the standard-scaled numeric features.  Nothing here reads revenue, so the
+frequency encodings of region, ad unit and order, and the standard-scaled
+measurable impressions.  Nothing here reads revenue, so the
 fitted pipeline scores rows whose revenue is unknown.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from floorcast.config import DEFAULT, PriceConfig
 from floorcast.ml.stages import FrequencyEncoder, NullableStdScaler, RareCategoryBucketer
-from floorcast.operators.profiling import HIGH, LOW, NUMERIC
+from floorcast.operators.profiling import LOW
 
 BUCKET_SUFFIX = "_bucket"
 
@@ -55,11 +55,10 @@ class FeatureLayout:
 
 
 def feature_layout(columns: list[str], roles: dict[str, str], cfg: PriceConfig = DEFAULT) -> FeatureLayout:
-    """Derive the layout from column roles, keeping table order within each block."""
-    low = [c for c in columns if roles.get(c) == LOW and c != cfg.advertiser]
-    frequency = [c for c in columns if roles.get(c) == HIGH and c != cfg.advertiser]
-    numeric = [c for c in columns if roles.get(c) == NUMERIC and c not in cfg.correlated]
-    return FeatureLayout(low=low, bucketed=cfg.advertiser, frequency=frequency, numeric=numeric)
+    """Columns of each block: one-hot ids by their role, the others as configured, so a small table keeps the layout."""
+    low = [c for c in columns if roles.get(c) == LOW]
+    return FeatureLayout(low=low, bucketed=cfg.advertiser, frequency=[c for c in columns if c in cfg.frequency_columns],
+                         numeric=[cfg.measurable])
 
 
 def feature_pipeline(layout: FeatureLayout, cfg: PriceConfig = DEFAULT) -> Pipeline:

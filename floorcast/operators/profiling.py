@@ -130,7 +130,7 @@ def role_of(name: str, n_distinct: int, limit: int = DEFAULT.cardinality_limit)
     return NUMERIC
 
 
-def infer_roles(df: DataFrame, cfg: PriceConfig = DEFAULT, exact_below: int = 1000) -> dict[str, str]:
+def infer_roles(df: DataFrame, cfg: PriceConfig = DEFAULT) -> dict[str, str]:
     """Roles of profiled columns at the cost of one scan plus a bounded second pass.
 
     The roles only need to know whether a column is constant and whether an
@@ -138,6 +138,8 @@ def infer_roles(df: DataFrame, cfg: PriceConfig = DEFAULT, exact_below: int = 10
     ``min = max`` and null counts; id columns whose sketch estimate is small
     are counted exactly, and the rest are far above the limit.
     """
+    # Sketches are off by a few percent; twice the limit leaves no doubt.
+    exact_below = max(1000, 2 * cfg.cardinality_limit)
     cols = [c for c in df.columns if c not in cfg.unprofiled]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):

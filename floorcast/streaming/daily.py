@@ -35,9 +35,10 @@ def daily_deltas(first_rows: DataFrame) -> DataFrame:
         F.sum(c).alias("cpm_sum"), F.count(c).alias("cpm_n"))
 
 
-def start_daily(spark: SparkSession, source: str, deltas: str, checkpoint: str, available_now: bool = True):
+def start_daily(spark: SparkSession, source: str, deltas: str, checkpoint: str, available_now: bool = True,
+                max_files_per_trigger: int | None = None):
     """Stream rows landing in ``source`` and append each batch's group deltas under ``deltas``."""
-    return start_first_arrivals(auction_stream(spark, source),
+    return start_first_arrivals(auction_stream(spark, source, max_files_per_trigger),
                                 lambda rows, batch_id: write_batch(daily_deltas(rows), deltas, batch_id),
                                 checkpoint, available_now=available_now)
 

@@ -9,9 +9,10 @@ from floorcast.streaming.first_arrival import read_batches, start_first_arrivals
 from floorcast.streaming.sources import auction_stream
 
 
-def start_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True):
+def start_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True,
+                max_files_per_trigger: int | None = None):
     """Stream rows landing in ``source`` into ``table``, keeping each key's first arrival."""
-    return start_first_arrivals(auction_stream(spark, source),
+    return start_first_arrivals(auction_stream(spark, source, max_files_per_trigger),
                                 lambda rows, batch_id: write_batch(rows, table, batch_id),
                                 checkpoint, available_now=available_now)
 

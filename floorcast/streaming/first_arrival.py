@@ -15,6 +15,7 @@ a failure rewrites the same folder: every key lands exactly once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +47,11 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All batch folders written so far, as one table."""
     try:
-        return spark.read.parquet(folder).select(*schema.fieldNames())
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing written yet
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
