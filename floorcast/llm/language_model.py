@@ -229,11 +229,20 @@ def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
     return frame.astype({c: "int64" for c in ("doc_id", "times", "n_tokens", "n_known")})
 
 
+def least_listed(counts: DataFrame, listed: int) -> int:
+    """The smallest count that at most ``listed`` words reach."""
+    sizes = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fits = sizes["n"][sizes["count"].cumsum() <= listed]
+    return int(fits.min()) if len(fits) else np.iinfo(np.int64).max
+
+
 def train(docs: DataFrame, listed: int = LISTED) -> LanguageModel:
     """Learn from all whole texts of ``docs``; ``listed`` bounds the words that every task is given."""
     counts = staged(word_counts(docs), "word_counts")
-    frequent = counts.orderBy(F.desc("n"), "word").limit(listed).toPandas()
-    words = [bytes(w) for w in frequent["word"]]
+    frequent = counts.where(F.col("n") >= least_listed(counts, listed)).toPandas()
+    frequent["word"] = frequent["word"].map(bytes)
+    frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
+    words = frequent["word"].tolist()
     own = {END: 0} | {w: i for i, w in enumerate([w for w in words[:OWN_CLASS] if w != END][:OWN_CLASS - 1], 1)}
     triples = class_triples(docs, own).toPandas()
     table = np.zeros(CLASSES ** 3)
