@@ -21,7 +21,7 @@ from floorcast.llm.text import spare_name, staged, unit_hash, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
-SLOT_ROWS = 5000
+SLOT_ROWS = 1000
 
 
 def quality_weight(text: str) -> F.Column:
