@@ -14,7 +14,8 @@ reported are listed, so a retried task leaves nothing that is read later.
 
 Defined results for unusual input: a null page body is an empty payload; a null
 or malformed URL is kept under its own text as key; repeated page ids each get a
-record; an empty table gives no archives.
+record; a page without an id revisits an equal one that has an id, if there is
+one; an empty table gives no archives.
 """
 
 from __future__ import annotations
@@ -51,20 +52,20 @@ def url_key(url: str) -> Column:
     return F.when(F.col(url).isNull(), "").when(host == "", F.col(url)).otherwise(key)
 
 
-def _record(page, captured_at: str) -> bytes:
-    """One WARC record: a response with the payload, or a revisit with its headers only."""
+def _record(page, keeper: str | None, captured_at: str) -> bytes:
+    """One WARC record: a response with the payload, or a revisit of page ``keeper`` with its headers only."""
     digest = base64.b32encode(bytes.fromhex(page.sha1)).decode()
+    revisit = keeper is not None
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {page.payload_bytes}\r\n\r\n").encode()
-    revisit = page.keeper != page.page_id
     block = http if revisit else http + page.payload
-    head = [f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page.page_id}>",
+    head = [f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page.page_id or ''}>",
             f"WARC-Date: {captured_at}", f"WARC-Target-URI: {''.join((page.url or '').splitlines())}",
             f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
             f"Content-Length: {len(block)}"]
     if revisit:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 f"WARC-Refers-To: <urn:page:{page.keeper}>"]
+                 f"WARC-Refers-To: <urn:page:{keeper}>"]
     return ("WARC/1.1\r\n" + "\r\n".join(head)).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -76,7 +77,8 @@ def parse_record(data: bytes) -> dict:
         raise ValueError(f"not a WARC record: {lines[0][:40]!r}")
     headers = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines[1:])
     http, _, payload = rest[:int(headers["Content-Length"])].partition(b"\r\n\r\n")
-    of = lambda name: int(headers[name].removeprefix("<urn:page:").rstrip(">")) if name in headers else None
+    number = lambda name: headers.get(name, "").removeprefix("<urn:page:").rstrip(">")
+    of = lambda name: int(number(name)) if number(name) else None
     told = headers["WARC-Payload-Digest"].removeprefix("sha1:")
     revisit = headers["WARC-Type"] == "revisit"
     if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != told:
@@ -92,16 +94,25 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
 
     Of payloads that are equal and at least ``revisit_from`` bytes long, the one
     with the largest page_id is stored.  Returns the list of archives.
+
+    Only digests are compared across pages.  Each repeated payload gets a notice
+    that names the stored page and sorts right before its own page, so page
+    bodies are shuffled once.
     """
     captured_at = captured_at or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    hashed = pages.select("page_id", "url", url_key("url").alias("url_key"), payload.alias("payload"),
-                          F.sha1(payload).alias("sha1"), F.length(payload).cast("long").alias("payload_bytes"))
-    keepers = hashed.groupBy("sha1").agg(F.max("page_id").alias("newest"))
-    keeper = F.when(F.col("payload_bytes") >= revisit_from, F.col("newest")).otherwise(F.col("page_id"))
-    ready = (hashed.join(keepers, "sha1").withColumn("keeper", keeper).drop("newest"))
+    hashed = pages.select(url_key("url").alias("url_key"), "page_id", F.sha1(payload).alias("sha1"), "url",
+                          F.length(payload).cast("long").alias("payload_bytes"), payload.alias("payload"))
+    digests = hashed.where(F.col("payload_bytes") >= revisit_from).select("url_key", "page_id", "sha1")
+    stored = (digests.groupBy("sha1").agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("copies"))
+              .where("copies > 1 and keeper is not null").drop("copies"))
+    notices = digests.join(stored, "sha1").where(~F.col("page_id").eqNullSafe(F.col("keeper"))).distinct()
+    ready = hashed.unionByName(notices, allowMissingColumns=True)
     parts = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = ready.repartitionByRange(parts, "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
+    place = ["url_key", "page_id", "sha1"]
+    ordered = (ready.repartitionByRange(parts, *place)
+               .sortWithinPartitions(*place, F.col("keeper").asc_nulls_last())
+               .withColumns({c: F.col(c).cast("string") for c in ("page_id", "keeper", "payload_bytes")}))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, base = fs.FileSystem.from_uri(folder)
@@ -109,6 +120,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
         name = f"captures-{uuid.uuid4().hex}"
         archive = index = None
         entries, directory, first, last, at, index_at, n = [], [], None, None, 0, 0, 0
+        noticed = keeper = None
 
         def close_block() -> None:
             nonlocal index_at
@@ -120,11 +132,15 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
 
         for batch in batches:
             for page in batch.itertuples(index=False):
+                identity = (page.url_key, page.page_id, page.sha1)
+                if page.payload is None:
+                    noticed, keeper = identity, page.keeper
+                    continue
                 if archive is None:
                     archive = system.open_output_stream(f"{base}/{name}.warc.gz", compression=None)
                     index = system.open_output_stream(f"{base}/{name}.index", compression=None)
                     first = page.url_key
-                member = gzip.compress(_record(page, captured_at), 4)
+                member = gzip.compress(_record(page, keeper if identity == noticed else None, captured_at), 4)
                 archive.write(member)
                 entries.append([page.url_key, at, len(member)])
                 last, at, n = page.url_key, at + len(member), n + 1
@@ -199,5 +215,6 @@ def find_captures(archives: DataFrame, folder: str, keys: DataFrame, payloads: b
 
 
 def _captures(found: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(found, columns=[c.split()[0] for c in CAPTURES.split(", ")])
-    return frame.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
+    # Built as nullable integers at once: large ids beside a null would lose digits as floats.
+    types = {name: "Int64" if kind == "long" else object for name, kind in (c.split() for c in CAPTURES.split(", "))}
+    return pd.DataFrame({name: pd.Series([row[name] for row in found], dtype=t) for name, t in types.items()})

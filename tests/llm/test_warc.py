@@ -48,3 +48,15 @@ def test_empty_table(spark):
     folder = new_work_dir(spark, "t")
     archives = warc.write_archives(pages, folder)
     assert warc.find_captures(archives, folder, pages.select(warc.url_key("url").alias("url_key"))).count() == 0
+
+
+def test_pages_without_an_id(spark):
+    rows = [(None, "http://a.example.org/", "same", None), (7, "http://b.example.org/", "same", None),
+            ((1 << 60) + 1, "http://c.example.org/", "own", None), (None, "http://c.example.org/", "alone", None)]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    folder = new_work_dir(spark, "t")
+    archives = warc.write_archives(pages, folder)
+    got = warc.find_captures(archives, folder, pages.select(warc.url_key("url").alias("url_key")).distinct()).collect()
+    assert {(r.page_id, r.record_type, r.refers_to, bytes(r.payload or b"")) for r in got} == {
+        (None, "revisit", 7, b""), (7, "response", None, b"same"), ((1 << 60) + 1, "response", None, b"own"),
+        (None, "response", None, b"alone")}
