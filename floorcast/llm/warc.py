@@ -210,7 +210,8 @@ def find_captures(archives: DataFrame, folder: str, keys: DataFrame, payloads: b
             yield _captures(found)
 
     located = keys.select("url_key").mapInPandas(locate, "archive_no int, url_key string")
-    return (located.repartition("archive_no").sortWithinPartitions("archive_no", "url_key")
+    # One task an archive: keys are few bytes, but each may stand for large payloads.
+    return (located.repartitionById(max(1, len(listed)), "archive_no").sortWithinPartitions("archive_no", "url_key")
             .mapInPandas(read, CAPTURES))
 
 
