@@ -125,20 +125,23 @@ class PriceModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":
         state = json.loads(spark.read.text(f"{path}/state").first()[0])
-        pipeline = PipelineModel.load(f"{path}/features")
-        trees = GBTRegressionModel.load(f"{path}/trees")
+        pipeline = PipelineModel.read().session(spark).load(f"{path}/features")
+        trees = GBTRegressionModel.read().session(spark).load(f"{path}/trees")
         return cls(FeatureModel(pipeline, PriceState(**state)), trees)
 
 
+# Training rows are dealt over one partition per this many rows, and at least the second number.
+ROWS_PER_PARTITION, LEAST_PARTITIONS = 250_000, 8
+
+
 def spread_for_training(rows: DataFrame) -> DataFrame:
-    """Give the tree learner at least one partition per core.
+    """Deal the training rows over a number of partitions that only their count decides.
 
     Every boosting iteration runs one job per tree level over the cached
     training rows; rows inherited from a scan of few large files would leave
     most cores idle in every one of them.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(max(LEAST_PARTITIONS, -(-rows.count() // ROWS_PER_PARTITION)))
 
 
 def run_id_at(ts: dt.datetime) -> str:
@@ -148,6 +151,8 @@ def run_id_at(ts: dt.datetime) -> str:
 
 @dataclass
 class TrainingResult:
+    """A trained model and its scored test rows, which stay cached until the caller releases them."""
+
     model: PriceModel
     test_scores: DataFrame
     rmse: float | None
@@ -188,7 +193,8 @@ def train_price_model(auctions: DataFrame, params: dict | None = None, cfg: Pric
         features.state.params = params
         model = PriceModel(features, trees)
         test = trimmed.where(F.col(cfg.date) >= cutoff)
-        scored = model.score(test).withColumn("run_id", F.lit(features.state.run_id))
+        scored = model.score(test).select(*trimmed.columns, "prediction", "predicted_cpm",
+                                          F.lit(features.state.run_id).alias("run_id")).persist()
         err = F.col("prediction") - F.col("label")
         stats = (scored.withColumn("label", scaled_label(F.col("cpm"), features.state.cpm_std))
                  .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse")).first())

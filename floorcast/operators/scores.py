@@ -15,6 +15,10 @@ from floorcast.functions.measures import vm_ratio
 from floorcast.sources.schemas import SCORED_OUTPUT_COLUMNS
 
 
+# What comparing predictions with prices needs of an auction row; other columns need not be read.
+PRICE_COLUMNS = ["row_key", "loaded_at", "date", "cpm"]
+
+
 def usable_scores(scores: DataFrame) -> DataFrame:
     """Scores with a real (non-null, non-NaN) prediction."""
     p = F.col("prediction")

@@ -73,7 +73,7 @@ SELECT * FROM restored"""
 def rmse(spark: SparkSession, root: str) -> DataFrame:
     """Each run's RMSE on trimmed test rows, in scaled units."""
     priced, stats = _context(spark, root)
-    kept = sc.kept_test_pairs(sc.scored_pairs(scores(spark, root), priced), stats.threshold)
+    kept = sc.kept_test_pairs(sc.scored_pairs(scores(spark, root), priced.select(*sc.PRICE_COLUMNS)), stats.threshold)
     return sc.rmse_by_run(kept, stats.std)
 
 
@@ -152,7 +152,7 @@ def score_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
     the label's scaled units.
     """
     priced, stats = _context(spark, root)
-    kept = sc.kept_test_pairs(sc.scored_pairs(scores(spark, root), priced), stats.threshold)
+    kept = sc.kept_test_pairs(sc.scored_pairs(scores(spark, root), priced.select(*sc.PRICE_COLUMNS)), stats.threshold)
     actual = F.col("cpm") / F.lit(stats.std).cast("double")
     return (kept.groupBy("run_id", "date")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("prediction").alias("mean_prediction"),

@@ -47,6 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder as configured, the same in every session; for what later sessions must find.
+
+    Spark gives each session a checkpoint folder of its own inside it.
+    """
+    shared_dir(spark)
+    return spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/floorcast/{job}/{uuid.uuid4().hex}"
