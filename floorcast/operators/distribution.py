@@ -50,6 +50,27 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
+def histograms(df: DataFrame, cols: list[str], bins: int) -> DataFrame:
+    """Equal-width histograms of several columns in two passes, each over its own ``[min, max]``.
+
+    Only finite values count.  Every bin is reported, empty ones with 0; a
+    column without values has no rows.
+    """
+    values = long_values(df, cols).where(~F.isnan("value") & (F.abs("value") != float("inf")))
+    ranges = values.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    width = F.col("hi") - F.col("lo")
+    number = F.when(width == 0, 0).otherwise(F.least(
+        F.floor((F.col("value") - F.col("lo")) * bins / F.nullif(width, F.lit(0.0))), F.lit(bins - 1))).cast("int")
+    # One row per column.
+    counts = (values.join(F.broadcast(ranges), "column_name")
+              .groupBy("column_name", number.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+    edge = lambda i: F.col("lo") + i * width / bins
+    return (ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+            .join(counts, ["column_name", "bin"], "left")
+            .select("column_name", "bin", edge(F.col("bin")).alias("bin_lo"), edge(F.col("bin") + 1).alias("bin_hi"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+
+
 def quartiles(long_df: DataFrame) -> DataFrame:
     """``column_name, n, q1, median, q3`` from a long table, interpolated exactly."""
     q = interpolated_quantiles(long_df, "value", QUARTILES, ["column_name"])

@@ -92,6 +92,16 @@ def segment_error(rows: DataFrame, segments: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse_cpm"), F.avg(err).alias("bias_cpm"))
 
 
+def cleared_revenue(rows: DataFrame) -> DataFrame:
+    """Per run and ad slot: the mean floor, and what would have sold with each prediction as floor price."""
+    revenue = F.coalesce("total_revenue", F.lit(0.0))
+    clears = F.coalesce(F.col("cpm") >= F.col("predicted_cpm"), F.lit(False))
+    return rows.groupBy("run_id", "ad_unit_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("predicted_cpm").alias("avg_floor_cpm"),
+        F.count_if(clears).alias("n_cleared"), F.sum(revenue).alias("revenue"),
+        F.sum(F.when(clears, revenue).otherwise(0.0)).alias("revenue_cleared"))
+
+
 def score_coverage(scores: DataFrame, auctions: DataFrame, cfg: PriceConfig = DEFAULT) -> DataFrame:
     """Per run: expected, scored, missing, rescored, orphaned and unusable score counts."""
     keys = auctions.groupBy(cfg.key).agg(

@@ -170,21 +170,25 @@ s AS (SELECT stddev_samp(cpm) AS s FROM trimmed)
 SELECT row_key, cpm, CASE WHEN s.s IS NULL OR s.s = 0 THEN 0.0 ELSE cpm / s.s END AS label FROM trimmed, s""")
 
 
-UNSEEN_CATEGORY_SHARE_SQL = _bucketed_sql() + """,
+# The encoders know the train period only.
+UNSEEN_CATEGORY_SHARE_SQL = """WITH train_rows AS (SELECT * FROM auction_results WHERE date < DATE '2019-06-23'),
+""" + _bucketed_sql().removeprefix("WITH").replace("FROM auction_results", "FROM train_rows") + """,
 s AS (SELECT a.*, CASE WHEN EXISTS (SELECT 1 FROM f WHERE f.advertiser_id IS NOT DISTINCT FROM a.advertiser_id)
                        THEN a.advertiser_id ELSE 0 END AS advertiser_id_bucket
       FROM auction_results a WHERE a.date >= DATE '2019-06-23'),
 scells AS (SELECT * FROM (""" + "\n  UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, {c}::BIGINT AS value FROM s"
+    f"SELECT '{c}' AS column_name, {c}::BIGINT AS value, {c.removesuffix('_bucket')} IS NULL AS missing FROM s"
     for c in [c for c in ID_COLUMNS if c != "advertiser_id"] + ["advertiser_id_bucket"]) + """)
            WHERE column_name IN (SELECT column_name FROM one_hot)),
 onehot AS (
-  SELECT column_name, 'one_hot' AS block, count(*) AS n_rows,
-         count(*) FILTER (WHERE value IS NULL OR NOT EXISTS (
+  SELECT column_name, 'one_hot' AS block, count(*) AS n_rows, count(*) FILTER (WHERE missing) AS n_missing,
+         count(*) FILTER (WHERE NOT missing AND NOT EXISTS (
              SELECT 1 FROM idx WHERE idx.column_name = scells.column_name AND idx.value = scells.value)) AS n_unknown
   FROM scells GROUP BY column_name),
 freq AS (""" + "\n  UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, 'frequency' AS block, count(*) AS n_rows,
-         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM trimmed t WHERE t.{c} IS NOT DISTINCT FROM s.{c})) AS n_unknown
+         count(*) FILTER (WHERE {c} IS NULL) AS n_missing,
+         count(*) FILTER (WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM trimmed t WHERE t.{c} = s.{c})) AS n_unknown
   FROM s""" for c in FREQUENCY_COLUMNS) + """)
-SELECT column_name, block, n_rows, n_unknown, n_unknown / n_rows AS share FROM (SELECT * FROM onehot UNION ALL SELECT * FROM freq)"""
+SELECT column_name, block, n_rows, n_missing, n_unknown, n_unknown / n_rows AS share
+FROM (SELECT * FROM onehot UNION ALL SELECT * FROM freq)"""

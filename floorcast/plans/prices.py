@@ -15,6 +15,7 @@ from floorcast.functions.measures import cpm_eda, vm_ratio
 from floorcast.operators import trimming
 from floorcast.operators.distribution import box_stats as box_stats_of
 from floorcast.operators.distribution import histogram as histogram_of
+from floorcast.operators.distribution import histograms
 from floorcast.sources.tables import auctions
 from floorcast.sql import PRICED_ROWS_SQL, TRIMMED_ROWS_SQL
 
@@ -173,6 +174,28 @@ SELECT bins.bin, r.lo + bins.bin * ((r.hi - r.lo) / 100) AS bin_lo, r.lo + (bins
 FROM bins, r"""
 
 
+MEASURES = ["total_impressions", "total_revenue", "viewable_impressions", "measurable_impressions"]
+
+
+def measure_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """30-bin histogram of every auction measure, to see how each is distributed before modelling."""
+    return histograms(auctions(spark, root), MEASURES, 30)
+
+
+MEASURE_HISTOGRAMS_SQL = """
+WITH v AS (
+  SELECT column_name, x FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c}::DOUBLE AS x FROM auction_results" for c in MEASURES) + """)
+  WHERE x IS NOT NULL AND isfinite(x)),
+r AS (SELECT column_name, min(x) AS lo, max(x) AS hi FROM v GROUP BY column_name),
+b AS (SELECT column_name, CASE WHEN hi = lo THEN 0 ELSE least(floor((x - lo) * 30 / (hi - lo)), 29) END::INT AS bin
+      FROM v JOIN r USING (column_name)),
+c AS (SELECT column_name, bin, count(*) AS n FROM b GROUP BY column_name, bin)
+SELECT r.column_name, i.range::INT AS bin, lo + i.range * (hi - lo) / 30 AS bin_lo,
+       lo + (i.range + 1) * (hi - lo) / 30 AS bin_hi, coalesce(n, 0) AS n
+FROM r CROSS JOIN range(30) i LEFT JOIN c ON c.column_name = r.column_name AND c.bin = i.range"""
+
+
 BOX_COLUMNS = ["total_impressions", "total_revenue", "viewable_impressions", "measurable_impressions", "cpm"]
 
 

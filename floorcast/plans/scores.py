@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorcast.config import DEFAULT
 from floorcast.operators import scores as sc
 from floorcast.operators import trimming
 from floorcast.sources.tables import auctions, scores
@@ -166,3 +167,15 @@ SELECT run_id, date, count(*) AS n, avg(prediction) AS mean_prediction,
        avg(cpm / (SELECT std FROM moments)) AS mean_actual,
        avg(prediction) - avg(cpm / (SELECT std FROM moments)) AS gap
 FROM kept GROUP BY run_id, date"""
+
+
+def floor_price_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the test period with each run's predictions as floor prices, per ad slot."""
+    return sc.cleared_revenue(scored_rows(spark, root).where(F.col("date") >= F.lit(DEFAULT.cutoff)))
+
+
+FLOOR_PRICE_BACKTEST_SQL = RESTORE_OUTPUT_COLUMNS_SQL.replace("SELECT * FROM restored", """
+SELECT run_id, ad_unit_id, count(*) AS n, avg(predicted_cpm) AS avg_floor_cpm,
+       count(*) FILTER (WHERE cpm >= predicted_cpm) AS n_cleared, coalesce(sum(total_revenue), 0) AS revenue,
+       coalesce(sum(total_revenue) FILTER (WHERE cpm >= predicted_cpm), 0) AS revenue_cleared
+FROM restored WHERE date >= DATE '2019-06-23' GROUP BY run_id, ad_unit_id""")

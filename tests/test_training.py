@@ -5,9 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_matches_sql
 from floorcast.ml import price_model
 from floorcast.plans import model as jobs
 from floorcast.plans import scores as score_jobs
+from floorcast.plans.features import UNSEEN_CATEGORY_SHARE_SQL
 from floorcast.plans.publish import SCORED_ROWS_SCHEMA, register_scored_rows
 from floorcast.sources.schemas import REPORT_COLUMNS
 from floorcast.sources.tables import auctions
@@ -101,6 +103,10 @@ def test_unseen_categories_come_from_the_train_period(spark, small_root, tmp_pat
     assert got["n_unknown"] == late.where("order_id IS NOT NULL").join(seen, "order_id", "left_anti").count() > 0
 
 
+def test_unseen_category_share_matches_sql(spark, root):
+    assert_matches_sql(jobs.unseen_category_share(spark, root), UNSEEN_CATEGORY_SHARE_SQL, root)
+
+
 def test_error_reads_only_price_columns(spark, small_root):
     read = score_jobs.rmse(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "total_revenue" in read and "geo_id" not in read and "ad_unit_id" not in read
