@@ -71,6 +71,17 @@ def test_saved_model_is_found_again_and_new_data_is_noticed(spark, small_root, t
     assert jobs.registry_path(spark, root, FEW) != before
 
 
+def test_feature_importance_finds_what_sets_the_price(spark, small_root, tmp_path):
+    # Made-up revenue: the price per impression follows from the device alone.
+    rows = auctions(spark, small_root).where("measurable_impressions > 0 AND device_category_id IS NOT NULL")
+    rows = rows.withColumn("total_revenue", F.col("measurable_impressions") * (F.col("device_category_id") % 7 + 1) / 1e5)
+    rows.write.parquet(f"{tmp_path}/auction_results.parquet")
+    got = jobs.run_feature_importance(spark, str(tmp_path), FEW).collect()
+    assert got[0]["block"] == "device_category_id" and [r["rank"] for r in got] == list(range(1, len(got) + 1))
+    assert {"geo_id_freq", "measurable_impressions", "advertiser_id_bucket"} <= {r["block"] for r in got}
+    assert sum(r["importance"] for r in got) == pytest.approx(1) and min(r["importance"] for r in got) >= 0
+
+
 def test_reloaded_model_scores_as_fitted(spark, small_root, monkeypatch):
     def differing():
         rows = jobs.model_persist(spark, small_root, params=FEW).collect()
