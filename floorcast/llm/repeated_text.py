@@ -6,6 +6,11 @@ runs with the same gram are sent as one string, and all copies of a run meet in
 the set that its gram names.  Copies within one task are settled before that,
 so a passage found in very many documents reaches its set only a few times.
 
+A short line in very many documents stands in a different string each time, all
+with the same gram.  Strings of such common grams are dealt out evenly instead
+and taken apart into their windows; a sum over equal windows then finds the
+first document of each, so no set grows with the number of documents.
+
 Within a set, strings that share a gram but differ are sorted by their suffixes:
 the strings are split into shards, each shard gets its Burrows-Wheeler
 transform, and the transforms are merged by refining their interleaving one
@@ -21,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -35,6 +41,8 @@ WINDOW, GRAM = 50, 16
 SEVERAL = 64
 # Bytes of text handled at once, and behind each set.
 BLOCK_BYTES, SET_BYTES = 2 << 20, 3 << 20
+# A gram is common from about so many strings, counted in one of so many blocks.
+COMMON, COUNTED = 20_000, 32
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -240,6 +248,13 @@ def with_partners(offsets: np.ndarray, places: np.ndarray, data: np.ndarray) ->
     return keep, group
 
 
+def neighbours(covered: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of the covered windows that follow one another in a row; they make one stretch."""
+    begin = covered & np.r_[True, ~covered[:-1] | (row[1:] != row[:-1])]
+    finish = covered & np.r_[~covered[1:] | (row[1:] != row[:-1]), True]
+    return np.flatnonzero(begin), np.flatnonzero(finish)
+
+
 def settle(docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, places: np.ndarray, data: np.ndarray) -> tuple:
     """Covered stretches (doc, start, end) of one set's strings."""
     offsets = np.r_[0, np.cumsum(lengths)]
@@ -267,81 +282,155 @@ def settle(docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, places: np
         seen, bounds = cut_out(least, text_offsets[:-1][number[same[rows]]], windows)
         row = np.repeat(np.arange(len(rows)), windows)
         covered = seen < docs[rows][row]
-        # Neighbouring covered windows make one stretch.
-        begin = covered & np.r_[True, ~covered[:-1] | (row[1:] != row[:-1])]
-        finish = covered & np.r_[~covered[1:] | (row[1:] != row[:-1]), True]
-        b, f = np.flatnonzero(begin), np.flatnonzero(finish)
+        b, f = neighbours(covered, row)
         shift = starts[rows][row[b]] - bounds[:-1][row[b]]
         found.append((docs[rows][row[b]], b + shift, f + shift + WINDOW, np.ones(len(b), bool)))
     docs, starts, ends, real = map(np.concatenate, zip(*found))
     return docs[real], starts[real], ends[real]
 
 
-def covered_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, start and end of byte stretches that repeat an earlier document; they may overlap."""
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+def single_windows(docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> tuple[tuple, tuple]:
+    """All windows of one block's strings, which come in the order of their documents.
+
+    Returns the stretches (doc, start, end) that an earlier document of the block
+    holds, and (doc, start, window) of the windows that other blocks may hold.
+    """
+    offsets, windows = np.r_[0, np.cumsum(lengths)], lengths - WINDOW + 1
+    row = np.repeat(np.arange(len(docs)), windows)
+    at, _ = cut_out(np.arange(len(data)), offsets[:-1], windows)
+    texts = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[at]
+    same = equal_strings(texts.ravel(), np.arange(len(at) + 1) * WINDOW)
+    doc, start = docs[row], starts[row] + at - offsets[row]
+    covered = doc > doc[np.unique(same, return_index=True)[1]][same]
+    b, f = neighbours(covered, row)
+    return (doc[b], start[b], start[f] + WINDOW), (doc[~covered], start[~covered], texts[~covered].view(f"V{WINDOW}").ravel())
+
+
+def in_blocks(batches: Iterator[pd.DataFrame], block_bytes: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """The texts as (doc, offset, bytes), about ``block_bytes`` at a time."""
+    waiting, held = [], 0
+    for batch in batches:
+        for i, text in zip(batch["doc_id"], batch["text"]):
+            text = (text or "").encode("utf-8", "surrogatepass")
+            # Long texts go in parts that share a window less one byte.
+            for at in range(0, max(1, len(text) - WINDOW + 1), block_bytes):
+                waiting.append((i, at, text[at:at + block_bytes + WINDOW - 1]))
+                held += len(waiting[-1][2])
+                if held >= block_bytes:
+                    yield waiting
+                    waiting, held = [], 0
+    if waiting:
+        yield waiting
+
+
+class Block:
+    """The strings of some texts; ``settled`` are those that an earlier one of these texts holds."""
+
+    def __init__(self, texts: list[tuple[int, int, bytes]]):
+        texts = sorted(texts, key=lambda t: t[:2])
+        self.data = np.frombuffer(b"".join(t[2] for t in texts), np.uint8)
+        ends = np.cumsum([len(t[2]) for t in texts])
+        self.first, last, self.key, self.place = runs_by_gram(self.data, ends)
+        owner = np.searchsorted(ends, self.first, side="right")
+        self.doc = np.array([t[0] for t in texts], np.int64)[owner]
+        self.start = self.first - np.r_[0, ends][owner] + np.array([t[1] for t in texts], np.int64)[owner]
+        self.length = last - self.first + WINDOW
+        self.settled = np.zeros(len(self.first), bool)
+        if len(self.first):
+            same = equal_strings(*cut_out(self.data, self.first, self.length))
+            self.settled = self.doc > self.doc[np.unique(same, return_index=True)[1]][same]
+
+    def packed(self, own: np.ndarray) -> bytes:
+        text, _ = cut_out(self.data, self.first[own], self.length[own])
+        return packed(np.array([len(own)], np.int64), np.diff(self.doc[own], prepend=0), self.start[own],
+                      self.length[own].astype(np.int32), self.place[own].astype(np.uint8), text)
+
+
+def unpacked_strings(blob: bytes) -> tuple[np.ndarray, ...]:
+    """Documents, starts, lengths, places of the gram and bytes of packed strings."""
+    raw = _unpacked(blob)
+    n, at, part = int(np.frombuffer(raw, np.int64, 1)[0]), 8, []
+    for kind, count in ((np.int64, n), (np.int64, n), (np.int32, n), (np.uint8, n), (np.uint8, -1)):
+        part.append(np.frombuffer(raw, kind, count, at))
+        at += part[-1].nbytes
+    return np.cumsum(part[0]), part[1], part[2].astype(np.int64), part[3].astype(np.int64), part[4]
+
+
+def common_grams(texts: DataFrame) -> np.ndarray:
+    """Hashes of the common grams, in order.
+
+    They only decide how strings are dealt out: what is found is the same
+    whichever grams are listed, so counting some of the blocks is enough.
+    """
+    block_bytes, counted = BLOCK_BYTES, COUNTED
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in in_blocks(batches, block_bytes):
+            if crc32(b"%d %d" % part[0][:2]) % counted == 0:
+                block = Block(part)
+                gram, n = np.unique(block.key[~block.settled], return_counts=True)
+                yield pd.DataFrame({"gram": gram.view(np.int64), "n": n})
+
+    grams = (texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= max(1, COMMON // COUNTED)).select("gram").toPandas())
+    return np.sort(grams["gram"].to_numpy(np.int64).view(np.uint64))
+
+
+def dealt_strings(texts: DataFrame) -> DataFrame:
+    """Packed strings by set: those that share a gram, those of common grams, and stretches already settled."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sets, block_bytes = size // SET_BYTES + 1, BLOCK_BYTES
+    common = texts.sparkSession.sparkContext.broadcast(common_grams(texts))
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, held = [], 0
-        for batch in batches:
-            for i, text in zip(batch["doc_id"], batch["text"]):
-                text = (text or "").encode("utf-8", "surrogatepass")
-                # Long texts go in parts that share a window less one byte.
-                for at in range(0, max(1, len(text) - WINDOW + 1), block_bytes):
-                    waiting.append((i, at, text[at:at + block_bytes + WINDOW - 1]))
-                    held += len(waiting[-1][2])
-                    if held >= block_bytes:
-                        yield block(waiting)
-                        waiting, held = [], 0
-        if waiting:
-            yield block(waiting)
-
-    def block(texts: list[tuple[int, int, bytes]]) -> pd.DataFrame:
-        texts.sort(key=lambda t: t[:2])
-        data = np.frombuffer(b"".join(t[2] for t in texts), np.uint8)
-        ends = np.cumsum([len(t[2]) for t in texts])
-        first, last, key, place = runs_by_gram(data, ends)
-        owner = np.searchsorted(ends, first, side="right")
-        doc = np.array([t[0] for t in texts], np.int64)[owner]
-        start = first - np.r_[0, ends][owner] + np.array([t[1] for t in texts], np.int64)[owner]
-        length = last - first + WINDOW
-        strings, offsets = cut_out(data, first, length)
-        same = equal_strings(strings, offsets) if len(first) else first
-        earliest = doc[np.unique(same, return_index=True)[1]][same] if len(first) else doc
-        # A string of an earlier document of this block is covered whatever other blocks hold.
-        settled = doc > earliest
-        rows = [(int(texts[0][0]) % sets, None, packed(doc[settled], start[settled], (start + length)[settled]))] if settled.any() else []
-        open_ = np.flatnonzero(~settled)
-        target = (key[open_] % np.uint64(sets)).astype(np.int64)
-        open_ = open_[np.argsort(target, kind="stable")]
-        names, cuts = np.unique(np.sort(target), return_index=True)
-        for name, own in zip(names, np.split(open_, cuts[1:])):
-            own_text, _ = cut_out(data, first[own], length[own])
-            head = np.array([len(own)], np.int64)
-            rows.append((int(name), packed(head, np.diff(doc[own], prepend=0), start[own], length[own].astype(np.int32),
-                                           place[own].astype(np.uint8), own_text), None))
-        return pd.DataFrame(rows, columns=["set", "strings", "settled"])
+        for part in in_blocks(batches, block_bytes):
+            block, rows = Block(part), []
+            # What needs no partner of the same gram goes to any set, another one for each block.
+            home = crc32(b"%d %d" % part[0][:2]) % sets
+            settled = block.settled
+            if settled.any():
+                stretches = block.doc[settled], block.start[settled], (block.start + block.length)[settled]
+                rows.append((home, None, None, packed(*stretches)))
+            spread = ~settled & np.isin(block.key, common.value)
+            if spread.any():
+                rows.append((home, None, block.packed(np.flatnonzero(spread)), None))
+            open_ = np.flatnonzero(~settled & ~spread)
+            target = (block.key[open_] % np.uint64(sets)).astype(np.int64)
+            open_ = open_[np.argsort(target, kind="stable")]
+            names, cuts = np.unique(np.sort(target), return_index=True)
+            rows += [(int(name), block.packed(own), None, None) for name, own in zip(names, np.split(open_, cuts[1:]))]
+            yield pd.DataFrame(rows, columns=["set", "strings", "common", "settled"])
+
+    return texts.mapInPandas(send, "set long, strings binary, common binary, settled binary")
 
+
+def covered_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id, start and end of byte stretches that repeat an earlier document; they may overlap."""
     def receive(rows: pd.DataFrame) -> pd.DataFrame:
-        found, parts = [], []
-        for blob in rows["settled"].dropna():
-            found.append(np.frombuffer(_unpacked(blob), np.int64).reshape(3, -1))
-        for blob in rows["strings"].dropna():
-            raw = _unpacked(blob)
-            n, at, part = int(np.frombuffer(raw, np.int64, 1)[0]), 8, []
-            for kind, count in ((np.int64, n), (np.int64, n), (np.int32, n), (np.uint8, n), (np.uint8, -1)):
-                part.append(np.frombuffer(raw, kind, count, at))
-                at += part[-1].nbytes
-            parts.append((np.cumsum(part[0]), part[1], part[2].astype(np.int64), part[3].astype(np.int64), part[4]))
+        found = [np.frombuffer(_unpacked(blob), np.int64).reshape(3, -1) for blob in rows["settled"].dropna()]
+        parts = [unpacked_strings(blob) for blob in rows["strings"].dropna()]
         if parts:
             found.append(settle(*map(np.concatenate, zip(*parts))))
-        doc, start, end = map(np.concatenate, zip(*found))
-        return pd.DataFrame({"doc_id": doc, "start": start, "end": end})
-
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(send, "set long, strings binary, settled binary")
-            .groupBy("set").applyInPandas(receive, "doc_id long, start long, end long"))
+        frames = []
+        for blob in rows["common"].dropna():
+            own_docs, starts, lengths, _, data = unpacked_strings(blob)
+            covered, (doc, start, window) = single_windows(own_docs, starts, lengths, data)
+            found.append(covered)
+            frames.append(pd.DataFrame({"doc_id": doc, "start": start, "end": start + WINDOW, "window": window.tolist()}))
+        if found:
+            doc, start, end = map(np.concatenate, zip(*found))
+            frames.append(pd.DataFrame({"doc_id": doc, "start": start, "end": end, "window": None}))
+        return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = staged(dealt_strings(texts).groupBy("set").applyInPandas(
+        receive, "doc_id long, start long, end long, window binary"), "repeated_text")
+    single = found.where("window is not null")
+    # Written out, so that the join may split a window that very many blocks hold.
+    holders = staged(single.groupBy("window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
+                     .where("last > holder").drop("last"), "repeated_text")
+    later = single.join(holders, "window").where("doc_id > holder")
+    return found.where("window is null").drop("window").unionByName(later.select("doc_id", "start", "end"))
 
 
 def _unpacked(blob: bytes) -> bytes:
@@ -350,8 +439,7 @@ def _unpacked(blob: bytes) -> bytes:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the bytes that stay) of every document."""
-    stretches = staged(covered_stretches(docs), "repeated_text")
-    by_doc = stretches.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    by_doc = covered_stretches(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from floorcast.llm import repeated_text
 
@@ -52,6 +53,28 @@ def test_against_brute_force(spark, monkeypatch, seed, block, part):
     assert got == by_brute_force(rows)
 
 
+@pytest.mark.parametrize("common", [1, 20])
+def test_common_grams_against_brute_force(spark, monkeypatch, common):
+    for name, value in (("COMMON", common), ("COUNTED", 1), ("BLOCK_BYTES", 3000), ("SET_BYTES", 9000)):
+        monkeypatch.setattr(repeated_text, name, value)
+    rows = list(dict(made_up(4)).items())
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {tuple(r)[:5] for r in repeated_text.without_repeats(docs).collect()} == by_brute_force(rows)
+
+
+def test_no_set_grows_with_a_common_line(spark, monkeypatch):
+    for name, value in (("COMMON", 200), ("COUNTED", 1), ("BLOCK_BYTES", 20_000), ("SET_BYTES", 30_000)):
+        monkeypatch.setattr(repeated_text, name, value)
+    rng = random.Random(5)
+    other = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=150))
+    # Too short to be removed, so that it stands in another string in every document.
+    rows = [(i, f"{other()} all rights are reserved by the owners of this on{other()}") for i in range(3000)]
+    dealt = repeated_text.dealt_strings(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    size = F.octet_length(F.coalesce("strings", "common", "settled"))
+    sizes = [r.size for r in dealt.groupBy("set").agg(F.sum(size).alias("size")).collect()]
+    assert max(sizes) < 1.5 * np.median(sizes)
+
+
 def test_interleaving_equals_sorting():
     rng = np.random.default_rng(1)
     strings = [bytes(rng.integers(97, 100, rng.integers(1, 30)).astype(np.uint8)) for _ in range(60)]
