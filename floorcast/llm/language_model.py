@@ -1,12 +1,16 @@
 """Score texts with a log-bilinear language model trained on the corpus.
 
-Words fall into classes: each of the most frequent words is its own, the others
-are grouped by their ending.  The model predicts the class of the next word from
-the classes of the two before it, with a score that is linear in the vectors of
-all three; a word's chance within its class is its share of the class's count.
-Training is noise-contrastive estimation on the counts of all class triples, so
-every training text contributes while the fit itself stays small.  Matrix
-products then give the normalised probabilities after every pair of classes.
+Two log-bilinear models share the work.  In the first, words have vectors of
+their own: the score of the next word is linear in its vector and in that of the
+word before it.  Its vocabulary grows with the square root of the corpus; only
+the rarer rest is grouped by ending.  The second looks further back but coarsely:
+it predicts the class of the next word from the classes of the two before it,
+and a word's chance within its class is its share of the class's count.  A
+word's chance is the mean of both.
+
+Both are trained by noise-contrastive estimation on counts of all training
+texts.  Spark gathers the pairs of words and fits the vectors of one side at a
+time: with the other side fixed, each word needs only its own pairs.
 
 Chances of words that training never saw come from the words it saw once, so
 the probabilities of all known words and one unknown word add up to one.
@@ -30,7 +34,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcast.llm.text import staged
@@ -41,6 +45,10 @@ OWN_CLASS, ENDINGS = 64, 40
 CLASSES = OWN_CLASS + ENDINGS
 LISTED = 200_000
 SMOOTHING = 0.1
+# Words with vectors of their own, times the square root of the training tokens.
+VOCABULARY = 2
+VECTOR, NOISE = 24, 10.0
+PAIRS_AT_ONCE = 400_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -69,30 +77,148 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def class_triples(docs: DataFrame, own: dict[bytes, int]) -> DataFrame:
-    """Counts of three classes in a row; a text begins as if two ends stood before it."""
+def run_counts(docs: DataFrame, own: dict[bytes, int], items: dict[bytes, int]) -> DataFrame:
+    """Counts of runs: three classes in a row, and two items from ``CLASSES ** 3`` on.
+
+    A text begins as if two ends stood before it.
+    """
+    width = len(items) + ENDINGS
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, total = WordClasses(own), np.zeros(CLASSES ** 3, np.int64)
+        known, total = WordPlaces(own, items), np.zeros(CLASSES ** 3, np.int64)
+        waiting, held = [], 0
+
+        def pairs() -> pd.DataFrame:
+            seen, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return pd.DataFrame({"run": seen + CLASSES ** 3, "n": n})
+
         for batch in batches:
             if len(known) > 500_000:
-                known = WordClasses(own)
+                known = WordPlaces(own, items)
             for text in batch["text"]:
-                classes = np.array([0, 0, *map(known.__getitem__, tokens(text))])
+                item, classes = np.divmod(np.array([known[END], known[END], *map(known.__getitem__, tokens(text))]), CLASSES)
                 np.add.at(total, (classes[:-2] * CLASSES + classes[1:-1]) * CLASSES + classes[2:], 1)
+                waiting.append(item[1:-1] * width + item[2:])
+                held += len(waiting[-1])
+                if held > 2_000_000:
+                    yield pairs()
+                    waiting, held = [], 0
+        if waiting:
+            yield pairs()
         seen = np.flatnonzero(total)
-        yield pd.DataFrame({"triple": seen, "n": total[seen]})
+        yield pd.DataFrame({"run": seen, "n": total[seen]})
+
+    return docs.select("text").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
-    return docs.select("text").mapInPandas(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
 
+class WordPlaces(dict):
+    """Item and class of words as one number; remembers the words it has looked up."""
 
-class WordClasses(dict):
-    """Classes of words; remembers the endings it has looked up."""
+    def __init__(self, own: dict[bytes, int], items: dict[bytes, int]):
+        super().__init__()
+        self.own, self.items = own, items
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = found = ending_class(word)
+        ending = ending_class(word)
+        item = self.items.get(word, len(self.items) + ending - OWN_CLASS)
+        self[word] = found = item * CLASSES + self.own.get(word, ending)
         return found
 
 
+def fit_word_vectors(pairs: DataFrame, share: np.ndarray, tokens_of: np.ndarray, rounds: int = 3, steps: int = 4,
+                     seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of each item as the word before and as the next word, from counts (before, next, n).
+
+    Their product is how much likelier than its ``share`` the next item is, as a logarithm.
+    """
+    rng = np.random.default_rng(seed)
+    sides = {"before": np.zeros((len(share), VECTOR), np.float32),
+             "next": rng.normal(0, 0.3, (len(share), VECTOR)).astype(np.float32)}
+    parts = pairs.count() // PAIRS_AT_ONCE + 1
+    for turn in range(2 * rounds):
+        one, other = ("before", "next") if turn % 2 == 0 else ("next", "before")
+        shared = pairs.sparkSession.sparkContext.broadcast((sides[one], sides[other], share, tokens_of))
+
+        def fit(rows: pd.DataFrame) -> pd.DataFrame:
+            moving, fixed, share, tokens_of = shared.value
+            rows = rows.sort_values([one, other])
+            own, first, row = np.unique(rows[one], return_index=True, return_inverse=True)
+            partner, n = fixed[rows[other]], rows["n"].to_numpy(np.float32)
+            vectors, weight = moving[own], tokens_of[own].astype(np.float32)[:, None]
+            scale, axes = np.linalg.eigh((fixed * share[:, None]).T @ fixed)
+            draw = np.random.default_rng([turn, int(own[0])])
+            for _ in range(steps):
+                fakes = fixed[draw.choice(len(share), 1000, p=share)]
+                real = n / (1 + np.exp(np.einsum("ij,ij->i", partner, vectors[row]) - np.log(NOISE)))
+                slope = np.add.reduceat(partner * real.astype(np.float32)[:, None], first)
+                slope -= (weight * NOISE / len(fakes)) / (1 + np.exp(np.log(NOISE) - vectors @ fakes.T)) @ fakes
+                # All items see much the same partners, so one curvature serves them all.
+                move = (slope @ axes) / (2 * weight * np.maximum(scale, 0) + 5) @ axes.T
+                move /= np.maximum(1, np.linalg.norm(move, axis=1, keepdims=True))
+                vectors = (vectors + move).astype(np.float32)
+            return pd.DataFrame({"item": own, "vector": [v.tobytes() for v in vectors]})
+
+        found = pairs.groupBy((F.col(one) % parts).alias("part")).applyInPandas(fit, "item long, vector binary").toPandas()
+        if len(found):
+            sides[one] = sides[one].copy()
+            sides[one][found["item"]] = np.frombuffer(b"".join(found["vector"]), np.float32).reshape(-1, VECTOR)
+    return sides["before"], sides["next"]
+
+
+def totals_after(spark: SparkSession, before: np.ndarray, following: np.ndarray, share: np.ndarray,
+                 unknown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the scores after each item add up to, and the chance of an unknown word there."""
+    shared = spark.sparkContext.broadcast((before, following, share, unknown))
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before, following, share, unknown = shared.value
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                item = batch["id"].to_numpy()[at:at + 100]
+                score = np.exp(before[item] @ following.T)
+                whole = score @ share
+                yield pd.DataFrame({"item": item, "whole": whole, "unknown": score @ (share * unknown) / whole})
+
+    rows = spark.range(len(share)).mapInPandas(add_up, "item long, whole double, unknown double").toPandas().sort_values("item")
+    return rows["whole"].to_numpy(), rows["unknown"].to_numpy()
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """The model of single words; ``rest`` counts the tokens of each item."""
+
+    items: dict[bytes, int]
+    before: np.ndarray
+    following: np.ndarray
+    share: np.ndarray
+    rest: np.ndarray
+    unknown_share: np.ndarray
+    whole: np.ndarray
+    unknown: np.ndarray
+
+    def item(self, word: bytes) -> int:
+        return self.items.get(word, len(self.items) + ending_class(word) - OWN_CLASS)
+
+    def per_count(self, near: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Chance of known words after the items ``near``, divided by the words' counts."""
+        score = np.exp(np.einsum("ij,ij->i", self.before[near], self.following[item]))
+        return score * self.share[item] / self.whole[near] * (1 - self.unknown_share[item]) / np.maximum(self.rest[item], 1)
+
+
+def train_word_vectors(pairs: DataFrame, items: dict[bytes, int], once: np.ndarray) -> WordVectors:
+    """``once`` counts the words seen once of each ending."""
+    width = len(items) + ENDINGS
+    seen = pairs.groupBy("next").agg(F.sum("n").alias("n")).toPandas()
+    rest = np.zeros(width)
+    rest[seen["next"]] = seen["n"]
+    share = (rest + 0.5) / (rest.sum() + 0.5 * width)
+    unknown = np.zeros(width)
+    unknown[len(items):] = np.where(rest[len(items):] > 0, np.minimum((once + 0.5) / (rest[len(items):] + 1), 0.5), 1)
+    before, following = fit_word_vectors(pairs, share, rest)
+    return WordVectors(items, before, following, share, rest, unknown,
+                       *totals_after(pairs.sparkSession, before, following, share, unknown))
+
+
 def fit_log_bilinear(counts: np.ndarray, size: int = 24, noise: float = 20.0, steps: int = 300, rate: float = 0.05,
                      seed: int = 1) -> np.ndarray:
     """Log probabilities [second last, last, next] fitted to counts of class triples.
@@ -144,20 +270,21 @@ class LanguageModel:
     class_tokens: np.ndarray
     unknown_share: np.ndarray
     log_next: np.ndarray
+    vectors: WordVectors
 
-    def word_log(self, n: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """log10 chance of known words of count ``n`` within their classes."""
-        return np.log10(n * (1 - self.unknown_share[classes]) / self.class_tokens[classes])
+    def within(self) -> np.ndarray:
+        """Chance of known words within each class, divided by their counts."""
+        return (1 - self.unknown_share) / np.maximum(self.class_tokens, 1)
 
-    def unknown_log(self) -> np.ndarray:
-        """log10 chance of an unknown word after each pair of classes."""
-        return np.log10(np.exp(self.log_next) @ self.unknown_share)
+    def unknown_next(self) -> np.ndarray:
+        """Chance of an unknown word after each pair of classes, by the classes alone."""
+        return np.exp(self.log_next) @ self.unknown_share
 
     def score(self, docs: DataFrame) -> DataFrame:
         """doc_id, n_tokens, n_known, base_score (smoothed frequencies) and score (this model), in log10."""
-        parts = {k: getattr(self, k) for k in ("listed", "own", "n_tokens", "n_words", "class_tokens", "unknown_share")}
+        parts = {k: getattr(self, k) for k in ("listed", "own", "vectors")}
         shared = docs.sparkSession.sparkContext.broadcast(
-            parts | {"next": self.log_next / np.log(10), "unknown": self.unknown_log()})
+            parts | {"next": np.exp(self.log_next), "unknown": self.unknown_next(), "within": self.within()})
         whole = self.n_tokens + SMOOTHING * (self.n_words + 1)
         # A row for each text, and one for each of its words that isn't listed: how often it
         # comes, and what it adds to the score if it turns out to be known or unknown.
@@ -168,41 +295,39 @@ class LanguageModel:
             m = shared.value
             index = {w: i for i, w in enumerate(m["listed"])}
             listed_n = np.array([*m["listed"].values(), 0], dtype=np.float64)
-            listed_class = np.array([m["own"].get(w, -1) for w in m["listed"]] + [0])
-            for i, w in enumerate(m["listed"]):
-                if listed_class[i] < 0:
-                    listed_class[i] = ending_class(w)
-            word_log = np.zeros(len(listed_n))
-            word_log[:-1] = np.log10(listed_n[:-1] * (1 - m["unknown_share"][listed_class[:-1]]) / m["class_tokens"][listed_class[:-1]])
+            vectors, within = m["vectors"], m["within"]
+            listed_class = np.array([m["own"].get(w) or ending_class(w) if w != END else 0 for w in m["listed"]] + [0])
+            listed_item = np.array([vectors.item(w) for w in m["listed"]] + [0])
+            listed_log, start = np.log10(np.maximum(listed_n, 1)), vectors.item(END)
             base_log = np.log10((listed_n + SMOOTHING) / whole)
             for batch in batches:
                 rows = []
                 for n, (i, text) in enumerate(zip(batch["doc_id"], batch["text"])):
                     words = tokens(text)
                     at = np.array([index.get(w, -1) for w in words])
-                    classes = listed_class[at]
+                    classes, items = listed_class[at], listed_item[at]
                     rare = np.flatnonzero(at < 0)
                     rare_words = [words[r] for r in rare]
                     if len(rare):
-                        classes[rare] = [m["own"].get(w) or ending_class(w) for w in rare_words]
+                        classes[rare] = [0 if w == END else m["own"].get(w) or ending_class(w) for w in rare_words]
+                        items[rare] = [vectors.item(w) for w in rare_words]
                     before = np.r_[0, 0, classes]
                     far, near = before[:-2], before[1:-1]
-                    chance = m["next"][far, near, classes]
+                    before = np.r_[start, items[:-1]]
+                    # Chances divided by the words' counts, which rare words meet only in the join.
+                    chance = np.log10((m["next"][far, near, classes] * within[classes] + vectors.per_count(before, items)) / 2)
                     found = at >= 0
                     # No word is a line feed and a number: this key spreads the rows of texts over the join.
                     rows.append(([i], [b"\n%d" % n], [0], [len(words)], [int(found.sum())], [base_log[at[found]].sum()],
-                                 [chance[found].sum() + word_log[at[found]].sum()], [0.0], [0.0]))
+                                 [chance[found].sum() + listed_log[at[found]].sum()], [0.0], [0.0]))
                     if len(rare):
                         place: dict[bytes, int] = {}
                         group = np.array([place.setdefault(w, len(place)) for w in rare_words])
                         k, zero = len(place), np.zeros(len(place))
-                        own = classes[rare][np.unique(group, return_index=True)[1]]
                         times = np.bincount(group, minlength=k)
-                        with np.errstate(divide="ignore"):
-                            within = np.log10((1 - m["unknown_share"][own]) / np.maximum(m["class_tokens"][own], 1))
+                        unknown = np.log10((m["unknown"][far[rare], near[rare]] + vectors.unknown[before[rare]]) / 2)
                         rows.append(([i] * k, list(place), times, zero, zero, zero, zero,
-                                     np.bincount(group, chance[rare], k) + times * within,
-                                     np.bincount(group, m["unknown"][far[rare], near[rare]], k)))
+                                     np.bincount(group, chance[rare], k), np.bincount(group, unknown, k)))
                     if len(rows) > 2000:
                         yield _frame(rows, names)
                         rows = []
@@ -244,9 +369,15 @@ def train(docs: DataFrame, listed: int = LISTED) -> LanguageModel:
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
     words = frequent["word"].tolist()
     own = {END: 0} | {w: i for i, w in enumerate([w for w in words[:OWN_CLASS] if w != END][:OWN_CLASS - 1], 1)}
-    triples = class_triples(docs, own).toPandas()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
+    several = int((frequent["n"] > 1).sum())
+    items = {w: i for i, w in enumerate(words[:min(several, int(VOCABULARY * total.tokens ** 0.5))])}
+    runs = staged(run_counts(docs, own, items), "run_counts")
+    triples = runs.where(F.col("run") < CLASSES ** 3).toPandas()
+    pair, width = F.col("run") - CLASSES ** 3, len(items) + ENDINGS
+    pairs = runs.where(pair >= 0).select(F.floor(pair / width).alias("before"), (pair % width).alias("next"), "n")
     table = np.zeros(CLASSES ** 3)
-    table[triples["triple"]] = triples["n"]
+    table[triples["run"]] = triples["n"]
     table = table.reshape((CLASSES,) * 3)
     once = _once_seen(counts, own)
     class_tokens = table.sum(axis=(0, 1))
@@ -255,9 +386,9 @@ def train(docs: DataFrame, listed: int = LISTED) -> LanguageModel:
     unknown[class_tokens == 0] = 1
     # A class of words all seen once still leaves them half of its chance.
     unknown = np.where(class_tokens > 0, np.minimum(unknown, 0.5), unknown)
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     return LanguageModel(counts, dict(zip(words, frequent["n"].tolist())), own, total.tokens, total.words,
-                         class_tokens, unknown, fit_log_bilinear(table))
+                         class_tokens, unknown, fit_log_bilinear(table),
+                         train_word_vectors(pairs, items, once[OWN_CLASS:]))
 
 
 def _once_seen(counts: DataFrame, own: dict[bytes, int]) -> np.ndarray:

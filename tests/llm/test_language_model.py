@@ -38,16 +38,19 @@ def test_scores(spark, rows):
     got = {r.doc_id: r for r in model.score(docs).collect()}
     assert len(got) == len(rows)
     classes = {w: model.own.get(w, lm.ending_class(w)) for w in seen}
-    unknown = model.unknown_log()
+    by_class, within, vectors = np.exp(model.log_next), model.within(), model.vectors
+    unknown_next = model.unknown_next()
+
+    def known_chance(far, near, before, w):
+        single = vectors.per_count(np.array([before]), np.array([vectors.item(w)]))[0]
+        return seen[w] * (by_class[far, near, classes[w]] * within[classes[w]] + single) / 2
+
+    unknown_chance = lambda far, near, before: (unknown_next[far, near] + vectors.unknown[before]) / 2
     for i, text, _ in rows:
-        words, far, near, score = words_of(text), 0, 0, 0.0
+        words, far, near, before, score = words_of(text), 0, 0, vectors.item(lm.END), 0.0
         for w in words:
-            c = classes.get(w, lm.ending_class(w))
-            if w in seen:
-                score += model.log_next[far, near, c] / math.log(10) + model.word_log(np.array(seen[w]), np.array(c))
-            else:
-                score += unknown[far, near]
-            far, near = near, c
+            score += math.log10(known_chance(far, near, before, w) if w in seen else unknown_chance(far, near, before))
+            far, near, before = near, classes.get(w, lm.ending_class(w)), vectors.item(w)
         base = sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in words)
         assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(w in seen for w in words))
         assert got[i].base_score == pytest.approx(base)
@@ -56,10 +59,20 @@ def test_scores(spark, rows):
     held = [got[i] for i, _, _ in rows if i % 10 == 0 and i < 900]
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * 0.97
     # All known words and one unknown word share a chance of one.
-    for far, near in [(0, 0), (5, 70), (3, 2)]:
-        known = sum(10 ** (model.log_next[far, near, classes[w]] / math.log(10) + model.word_log(np.array(n), np.array(classes[w])))
-                    for w, n in seen.items())
-        assert known + 10 ** unknown[far, near] == pytest.approx(1)
+    for far, near, before in [(0, 0, 0), (5, 70, 299), (3, 2, 310)]:
+        known = sum(known_chance(far, near, before, w) for w in seen)
+        assert known + unknown_chance(far, near, before) == pytest.approx(1)
+
+
+def test_words_of_one_ending_differ_by_the_word_before(spark):
+    rng = random.Random(3)
+    # Made-up texts: "york" only follows "new" and "work" only follows "hard", among many other words.
+    other = ["".join(rng.choices("abcdefg", k=3)) for _ in range(150)]
+    texts = [" ".join(rng.choice(["new york", "hard work", *rng.choices(other, k=6)]) for _ in range(60)) for _ in range(600)]
+    model = lm.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    tried = spark.createDataFrame(enumerate(["new york", "new work", "hard work", "hard york"]), "doc_id long, text string")
+    new_york, new_work, hard_work, hard_york = (r.score for r in model.score(tried).orderBy("doc_id").collect())
+    assert new_york > new_work + 0.5 and hard_work > hard_york + 0.5
 
 
 def test_no_training_texts(spark):
