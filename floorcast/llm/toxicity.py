@@ -38,7 +38,7 @@ SWAP_COST, REPEAT_COST, KEEP_REPEAT_COST, GAP_COST = 1.0, 1.0, 4.0, 6.0
 
 SYMBOLS = "".join(re.escape(c) for c in STANDS_FOR)
 # Single characters set apart by spaces or marks.
-APART = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\w)")
+APART = re.compile(rf"(?<![\w{SYMBOLS}])(?:[^\W_]|[{SYMBOLS}])(?:[ .\-_*](?:[^\W_]|[{SYMBOLS}])){{2,}}(?![\w{SYMBOLS}])")
 # Symbols among letters, or a letter three times or more.
 DISGUISED = re.compile(rf"[^\W\d_]*(?:[^\W\d_][{SYMBOLS}]|[{SYMBOLS}][^\W\d_])[\w{SYMBOLS}]*"
                        r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
@@ -133,12 +133,16 @@ def restore_span(span: str, model: CharacterModel) -> str:
                 if state not in following or total < following[state][0]:
                     following[state] = (total, (text, meant))
         paths = following
-    _, chain = min(paths.values(), key=lambda x: x[0])
+    cost, chain = min(paths.values(), key=lambda x: x[0])
     read = []
     while chain:
         chain, meant = chain
         read.append(meant)
-    return "".join(reversed(read[1:]))
+    word = "".join(reversed(read[1:]))
+    # Three characters apart often stand for themselves: a word must be likelier than characters drawn by chance.
+    if len(span) == 5 and APART.fullmatch(span) and not (word.isalpha() and cost < 4 * math.log(CLASSES)):
+        return span
+    return word
 
 
 class Restorer:

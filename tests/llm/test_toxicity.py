@@ -53,6 +53,14 @@ def test_disguised_words_are_restored(model):
     assert right > 0.85
 
 
+def test_spaced_words_with_symbols_are_restored(model):
+    restore = toxicity.Restorer(model.characters)
+    for hidden, word in [("s t u p ! d", "stupid"), ("i d ! o t", "idiot"), ("$ t u p i d", "stupid"), ("w h o", "who"), ("n 0 w", "now")]:
+        assert restore(f"this is {hidden}, so") == f"this is {word}, so"
+    for text in ["1 2 3", "5 + 3", "a b c"]:
+        assert restore(text) == text
+
+
 def test_ordinary_text_stays(model):
     restore = toxicity.Restorer(model.characters)
     for text in ["", "the people will see 1234 555-2186", "all been good, too", "a b c", " ".join(PLAIN)]:
