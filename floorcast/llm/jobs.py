@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorcast.llm import (exact_dedup, language_model, mixing, piece_sampling, repeated_text, simhash,
+from floorcast.llm import (exact_dedup, language_model, lexical_search, mixing, piece_sampling, repeated_text, simhash,
                            token_counts, toxicity, vector_search, warc)
 from floorcast.llm.text import corpus_table
 from floorcast.session import new_work_dir
@@ -84,3 +84,9 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes or more that earlier ones hold."""
     return repeated_text.without_repeats(corpus_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    index = lexical_search.index_documents(corpus_table(spark, tables_dir, "documents"))
+    return lexical_search.search(index, corpus_table(spark, tables_dir, "benchmark"), k=20)

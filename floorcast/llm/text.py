@@ -15,14 +15,14 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder of the shared work area and read it back.
+def staged(df: DataFrame, job: str, **options: str | int) -> DataFrame:
+    """Write ``df`` as Parquet, with these writer options, to a new folder of the shared work area and read it back.
 
     Cuts lineage so that later steps, and retries after a lost executor, do not
     repeat the work behind ``df``.
     """
     path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
