@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorcast.llm import (exact_dedup, language_model, lexical_search, mixing, piece_sampling, repeated_text, simhash,
-                           token_counts, toxicity, vector_search, warc)
-from floorcast.llm.text import corpus_table
+from floorcast.llm import (exact_dedup, language_model, lexical_search, line_dedup, merkle_manifest, mixing,
+                           piece_sampling, repeated_text, simhash, token_counts, toxicity, vector_search, warc)
+from floorcast.llm.text import ascii_lower, corpus_table
 from floorcast.session import new_work_dir
 
 # Documents that score this or more are toxic.
@@ -90,3 +90,23 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that share the most telling terms with each benchmark item."""
     index = lexical_search.index_documents(corpus_table(spark, tables_dir, "documents"))
     return lexical_search.search(index, corpus_table(spark, tables_dir, "benchmark"), k=20)
+
+
+def tamper_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in the dataset's Merkle tree, and whether its text still leads to the root.
+
+    A fifth of the documents, picked by their ids, is read as if someone had put
+    its texts in lower case.
+    """
+    manifest = merkle_manifest.build(corpus_table(spark, tables_dir, "documents"),
+                                     changed={"text": ascii_lower(F.col("text"))}, where=id_remainder(5) == 0)
+    return manifest.versions().select(
+        "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), "proof_sha256",
+        F.col("ancestors")[F.size("ancestors") - 1].alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that at least three documents share."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    return (line_dedup.with_kept_text(docs, line_dedup.keep_bitmaps(docs))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))

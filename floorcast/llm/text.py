@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,13 @@ def staged(df: DataFrame, job: str, **options: str | int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with the letters A-Z in lower case and everything else as it is."""
+    # On ASCII alone, lower() does just this, and much faster than translate().
+    return (F.when(F.char_length(text) == F.octet_length(text), F.lower(text))
+            .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
+
+
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
