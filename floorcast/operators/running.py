@@ -35,11 +35,12 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[Column
     local = pinned(ranged.select("*", *[F.sum(f"_v_{k}").over(local_w).alias(f"_c_{k}") for k in names]))
     totals = local.groupBy("_pid", *g).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *g, *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}")
-                                          for k in names])
+    offsets = totals.select("_pid", *g, *[F.sum(f"_t_{k}").over(before).alias(f"_o_{k}") for k in names])
+    # Only the first group of a partition can have begun in an earlier one: at most one row per partition.
+    offsets = F.broadcast(offsets.where(F.coalesce(*[F.col(f"_o_{k}") for k in names]).isNotNull()))
     cond = F.col("L._pid") == F.col("O._pid")
     for c in g:
         cond = cond & F.col(f"L.{c}").eqNullSafe(F.col(f"O.{c}"))
-    joined = local.alias("L").join(offsets.alias("O"), cond, "inner")
+    joined = local.alias("L").join(offsets.alias("O"), cond, "left")
     keep = [F.col(f"L.{c}").alias(c) for c in df.columns]
-    return joined.select(*keep, *[(F.col(f"L._c_{k}") + F.col(f"O._o_{k}")).alias(k) for k in names])
+    return joined.select(*keep, *[(F.col(f"L._c_{k}") + F.coalesce(F.col(f"O._o_{k}"), F.lit(0))).alias(k) for k in names])
