@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorcast.llm.text import ascii_lower, spare_name, staged
+from floorcast.llm.text import spare_name, staged
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -35,26 +35,33 @@ def _text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def _key_hash(line: Column) -> Column:
+    """128-bit hash of a line in ASCII lower case.
+
+    lower() on the UTF-8 bytes, each read as one Latin-1 character, changes A-Z and
+    some lead bytes.  How many bytes follow a lead byte still tells characters apart,
+    so other letters keep their case, at half the cost of translate().
+    """
+    return F.unhex(F.md5(F.lower(F.decode(F.encode(line, "UTF-8"), "ISO-8859-1")).cast("binary")))
+
+
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row per line whose key has ``min_chars`` characters or more: its hash, document and position."""
     lines = docs.select("doc_id", _text_hash().alias("text_hash"), F.posexplode(lines_of("text")).alias("position", "line"))
-    keys = (lines.where(F.char_length("line") >= min_chars)
-            .withColumn("line", ascii_lower(F.btrim("line", F.lit(BLANKS))))
-            .where(F.char_length("line") >= min_chars))
-    return keys.select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit("second half"), "line").alias("hash2"),
-                       "doc_id", "text_hash", "position")
+    stripped = F.btrim("line", F.lit(BLANKS))
+    return (lines.where(F.char_length(stripped) >= min_chars)
+            .select(_key_hash(stripped).alias("hash"), "doc_id", "text_hash", "position"))
 
 
 def shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """The lines to drop, as doc_id, text_hash and position."""
-    key, newest = ["hash", "hash2"], [F.desc_nulls_last("doc_id"), F.desc("text_hash")]
-    # Repeated rows are one document.
-    lines = _long_lines(docs.select("doc_id", "text"), min_chars)
+    newest = [F.desc_nulls_last("doc_id"), F.desc("text_hash")]
+    lines = staged(_long_lines(docs, min_chars), "line_hashes")
     # The bounds take the document in, so that no line is too frequent for one partition.
-    ranged = staged(lines.repartitionByRange(*key, *newest).sortWithinPartitions(*key, *newest, "position")
+    ranged = staged(lines.repartitionByRange("hash", *newest).sortWithinPartitions("hash", *newest, "position")
                     .withColumn("slice", F.spark_partition_id()), "line_hashes")
 
-    in_slice = Window.partitionBy("slice", *key)
+    in_slice = Window.partitionBy("slice", "hash")
     first = F.first(F.struct("doc_id", "text_hash")).over(in_slice.orderBy(*newest, "position"))
     streamed = (ranged.withColumn("first", first)
                 .withColumn("nth_document", F.dense_rank().over(in_slice.orderBy(*newest)))
@@ -62,15 +69,15 @@ def shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
 
     # A line may go on in the next slices; it is then the last of one and the first of another.  There are fewer
     # such lines than slices, so what is known of them is small.
-    edges = ranged.groupBy("slice").agg(F.min(F.struct(*key)).alias("low"), F.max(F.struct(*key)).alias("high"))
-    split = (edges.select("slice", F.explode(F.array_distinct(F.array("low", "high"))).alias("edge"))
-             .groupBy("edge").agg(F.count(F.lit(1)).alias("slices")).where("slices > 1").select("edge.*"))
+    edges = ranged.groupBy("slice").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    split = (edges.select("slice", F.explode(F.array_distinct(F.array("low", "high"))).alias("hash"))
+             .groupBy("hash").agg(F.count(F.lit(1)).alias("slices")).where("slices > 1").select("hash"))
     newest_first = F.struct(F.col("first.doc_id").isNotNull(), "first.doc_id", "first.text_hash")
-    joined_up = (streamed.where("nth_document = 1").join(F.broadcast(split), key)
-                 .groupBy("slice", *key).agg(F.max("documents").alias("documents"), F.first("first").alias("first"))
-                 .groupBy(*key).agg(F.sum("documents").alias("all_documents"),
-                                    F.max_by("first", newest_first).alias("first_of_all")))
-    return (streamed.join(F.broadcast(joined_up), key, "left")
+    joined_up = (streamed.where("nth_document = 1").join(F.broadcast(split), "hash")
+                 .groupBy("slice", "hash").agg(F.max("documents").alias("documents"), F.first("first").alias("first"))
+                 .groupBy("hash").agg(F.sum("documents").alias("all_documents"),
+                                      F.max_by("first", newest_first).alias("first_of_all")))
+    return (streamed.join(F.broadcast(joined_up), "hash", "left")
             .where(F.coalesce("all_documents", "documents") >= min_docs)
             .where(~F.struct("doc_id", "text_hash").eqNullSafe(F.coalesce("first_of_all", "first")))
             .select("doc_id", "text_hash", "position"))
