@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -71,3 +74,16 @@ def pinned(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def at_once(spark: SparkSession, job: Callable, items: Iterable, jobs: int = 4) -> list:
+    """``job`` applied to each item, up to ``jobs`` of them running side by side.
+
+    For runs of many short Spark jobs, such as fitting trees, which leave most
+    cores idle when they run one after another.
+    """
+    items = list(items)
+    if not items:
+        return []
+    with ThreadPool(min(jobs, len(items))) as pool:
+        return pool.map(inheritable_thread_target(spark)(job), items, chunksize=1)
