@@ -13,15 +13,25 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorcast.config import DEFAULT
 from floorcast.ml.features import features_array, one_hot_widths, scaled_label, stage
 from floorcast.ml.price_model import FeatureModel, fit_feature_model
+from floorcast.ml.stages import NullableStdScaler
+from floorcast.operators.trimming import trimmed_auctions
 from floorcast.session import new_work_dir
 from floorcast.sources.tables import auctions
 from floorcast.sql import TRIMMED_ROWS_SQL
 
 
-def _fitted(spark: SparkSession, root: str) -> tuple[FeatureModel, DataFrame]:
+def _trimmed_and_fitted(spark: SparkSession, root: str) -> tuple[FeatureModel, DataFrame]:
+    """The feature model and the trimmed rows, which are no longer cached: reading them once is only a filter."""
     model, trimmed = fit_feature_model(auctions(spark, root))
+    trimmed.unpersist()
+    return model, trimmed
+
+
+def _fitted(spark: SparkSession, root: str) -> tuple[FeatureModel, DataFrame]:
+    model, trimmed = _trimmed_and_fitted(spark, root)
     return model, model.transform(trimmed)
 
 
@@ -62,15 +72,16 @@ def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
     """Measurable impressions divided by their sample standard deviation over trimmed rows."""
-    model, rows = _fitted(spark, root)
-    c = model.layout.numeric[0]
-    return rows.select("row_key", c, F.col(f"{c}_scaled").alias("scaled"))
+    rows, c = trimmed_auctions(auctions(spark, root)), DEFAULT.measurable
+    scaler = NullableStdScaler(inputCols=[c], outputCols=["scaled"]).fit(rows)
+    return scaler.transform(rows).select("row_key", c, "scaled")
 
 
 def scale_target(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed CPM divided by its sample standard deviation: the training label."""
-    model, trimmed = fit_feature_model(auctions(spark, root))
-    return trimmed.select("row_key", "cpm", scaled_label(F.col("cpm"), model.state.cpm_std).alias("label"))
+    trimmed = trimmed_auctions(auctions(spark, root))
+    std = trimmed.agg(F.stddev_samp("cpm")).first()[0]
+    return trimmed.select("row_key", "cpm", scaled_label(F.col("cpm"), std).alias("label"))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +104,7 @@ def build_features(rows: DataFrame, model: FeatureModel) -> DataFrame:
 
 def auction_feature_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Trimmed rows with feature vector and scaled label; the fitted state is saved to ``out``."""
-    model, trimmed = fit_feature_model(auctions(spark, root))
+    model, trimmed = _trimmed_and_fitted(spark, root)
     out = out or new_work_dir(spark, "feature_state")
     model.pipeline.write().overwrite().save(f"{out}/features")
     save_feature_state(model, out)
@@ -114,7 +125,7 @@ ID_COLUMNS = ["site_id", "ad_type_id", "geo_id", "device_category_id", "advertis
 FREQUENCY_COLUMNS = ["geo_id", "order_id", "ad_unit_id"]
 
 
-def _bucketed_sql() -> str:
+def bucketed_sql() -> str:
     candidates = [c for c in ID_COLUMNS if c != "advertiser_id"] + ["advertiser_id_bucket"]
     return "WITH" + TRIMMED_ROWS_SQL + """,
 g AS (SELECT advertiser_id, count(*) AS n FROM trimmed GROUP BY advertiser_id),
@@ -137,9 +148,9 @@ idx AS (
   FROM (SELECT column_name, value, count(*) AS n FROM cells WHERE value IS NOT NULL GROUP BY column_name, value))"""
 
 
-STRING_INDEX_SQL = _bucketed_sql() + "\nSELECT column_name, value, n, idx, k FROM idx"
+STRING_INDEX_SQL = bucketed_sql() + "\nSELECT column_name, value, n, idx, k FROM idx"
 
-ONE_HOT_ENCODE_SQL = _bucketed_sql() + """,
+ONE_HOT_ENCODE_SQL = bucketed_sql() + """,
 widths AS (SELECT column_name, coalesce(max(k), 0) AS k FROM one_hot LEFT JOIN idx USING (column_name) GROUP BY column_name)
 SELECT cells.row_key, cells.column_name, widths.k AS width, idx.idx AS hot_pos
 FROM cells JOIN widths USING (column_name) LEFT JOIN idx ON idx.column_name = cells.column_name AND idx.value = cells.value"""
@@ -172,7 +183,7 @@ SELECT row_key, cpm, CASE WHEN s.s IS NULL OR s.s = 0 THEN 0.0 ELSE cpm / s.s EN
 
 # The encoders know the train period only.
 UNSEEN_CATEGORY_SHARE_SQL = """WITH train_rows AS (SELECT * FROM auction_results WHERE date < DATE '2019-06-23'),
-""" + _bucketed_sql().removeprefix("WITH").replace("FROM auction_results", "FROM train_rows") + """,
+""" + bucketed_sql().removeprefix("WITH").replace("FROM auction_results", "FROM train_rows") + """,
 s AS (SELECT a.*, CASE WHEN EXISTS (SELECT 1 FROM f WHERE f.advertiser_id IS NOT DISTINCT FROM a.advertiser_id)
                        THEN a.advertiser_id ELSE 0 END AS advertiser_id_bucket
       FROM auction_results a WHERE a.date >= DATE '2019-06-23'),
