@@ -86,3 +86,10 @@ def strict_threshold(priced: DataFrame, p: Fraction = DEFAULT.trim_quantile, col
     nonneg = priced.where(F.col(col) >= 0).select(col)
     row = interpolated_quantiles(nonneg, col, [p]).first()
     return None if row is None else row["q"]
+
+
+def trimmed_scale(auctions: DataFrame, cfg: PriceConfig = DEFAULT) -> tuple[float | None, float | None]:
+    """The trim threshold, and the sample standard deviation of the CPM it keeps, by which predictions are scaled."""
+    priced = with_cpm(auctions, cfg)
+    threshold = cpm_threshold(priced, cfg.trim_quantile)
+    return threshold, trim_outliers(priced, threshold).agg(F.stddev_samp("cpm")).first()[0]
