@@ -5,7 +5,7 @@ documents is reduced to one row per digest, sort-merge anti-joined with the
 index, and what is new is appended.  Everything runs as DataFrame operations.
 
 Defined results for unusual input: a null text equals an empty one; among equal
-texts the largest id stays; rows repeated with the same id and text count as
+texts the largest id stays, and a row without an id only if no copy has one; rows repeated with the same id and text count as
 copies in ``group_size`` and all name the same row to keep; an empty batch adds
 nothing.  Other columns of the input are ignored, whatever their names.
 """
@@ -67,7 +67,7 @@ class DigestIndex:
         # A text copied into a large share of all rows makes one key hot here;
         # adaptive execution splits that side of the join.
         return (digests.join(decided.hint("merge"), "text_sha256")
-                .select(id_col, "keep_id", "group_size", (F.col(id_col) == F.col("keep_id")).alias("kept"),
+                .select(id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"),
                         "text_sha256"))
 
 
@@ -76,5 +76,5 @@ def keep_unique(docs: DataFrame, index: DigestIndex) -> DataFrame:
     row_id, digest = spare_name(docs, "kept_id"), spare_name(docs, "kept_digest")
     kept = (index.deduplicate(docs).where("kept")
             .select(F.col("doc_id").alias(row_id), F.col("text_sha256").alias(digest)))
-    return (docs.join(kept, (F.col("doc_id") == F.col(row_id)) & (text_digest("text") == F.col(digest)), "left_semi")
+    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col(row_id)) & (text_digest("text") == F.col(digest)), "left_semi")
             .dropDuplicates(["doc_id", "text"]))

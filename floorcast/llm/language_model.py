@@ -19,7 +19,7 @@ The most frequent words are listed to every task; all others meet their counts i
 a join, so the vocabulary may outgrow any machine.
 
 Defined results for unusual input: null and empty texts are a single end token;
-rows that repeat an id are scored
+rows that repeat an id, or equal texts without one, are scored
 as one text each and added up; without training texts every token is unknown;
 an empty table gives an empty result.
 """
@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorcast.llm.text import staged
+from floorcast.llm.text import as_given, staged, with_ids
 
 # The end of a text; no word holds a space.
 END = b" "
@@ -336,14 +336,14 @@ class LanguageModel:
 
         n = F.coalesce("n", F.lit(0))
         rare_known = (F.col("times") > 0) & (n > 0)
-        told = docs.select("doc_id", "text").mapInPandas(first_part, columns).join(self.counts, "word", "left")
-        return told.groupBy("doc_id").agg(
+        told = with_ids(docs).select("doc_id", "text").mapInPandas(first_part, columns).join(self.counts, "word", "left")
+        return as_given(told.groupBy("doc_id").agg(
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(rare_known, F.col("times")).otherwise(0)).alias("n_known"),
             F.sum(F.col("base") + F.col("times") * F.log10((n + SMOOTHING) / whole)).alias("base_score"),
             F.sum(F.col("score") + F.when(F.col("times") == 0, 0.0)
                   .when(rare_known, F.col("if_known") + F.col("times") * F.log10(F.greatest(n, F.lit(1))))
-                  .otherwise(F.col("if_unknown"))).alias("score"))
+                  .otherwise(F.col("if_unknown"))).alias("score")))
 
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:

@@ -9,7 +9,7 @@ holds most rows is spread over many tasks.
 
 Defined results for unusual input: null or empty texts have size 0 and are never
 taken; a null source is a source of its own, last in order; equal keys are
-ordered by id; an empty table gives an empty result.
+ordered by id and size; rows that share an id are taken alike; documents may lack an id; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorcast.llm.text import spare_name, staged, unit_hash, word_count
+from floorcast.llm.text import as_given, spare_name, staged, unit_hash, with_ids, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
@@ -51,7 +51,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_e
             .select("source", "source_size", "target"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """How many words the mix takes from each document; see :func:`taken_words`.  Documents may lack an id."""
+    return as_given(taken_words(with_ids(docs), **options))
+
+
+def taken_words(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
+                seed: int = 17) -> DataFrame:
     """How many words the mix takes from each document.
 
     Returns doc_id, size, source, source_size, target, taken.  A source's taken
@@ -62,17 +68,21 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int =
                                quality_weight("text").alias("quality")), "mixing")
     # Null-safe join key: a null source is a source like any other.
     keyed = sized.withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    slots = sized.count() // SLOT_ROWS + 1
+    # How many rows have about which quality, in steps of 1/20.
+    rows = {r["about"]: r["n"] for r in sized.groupBy((F.round(F.col("quality") * 20) / 20).alias("about"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    slots = sum(rows.values()) // SLOT_ROWS + 1
     order = -F.log(unit_hash("doc_id", F.lit(seed))) / F.col("quality")
-    placed = (keyed.withColumn("order", order)
-              .withColumn("slot", F.floor((1 - F.exp(-F.col("order"))) * slots)))
+    # The share of all rows that come earlier, so slots are alike in size however low the quality of a source.
+    earlier_share = sum((n / sum(rows.values()) * (1 - F.exp(-about * F.col("order"))) for about, n in rows.items()), F.lit(0.0))
+    placed = keyed.withColumn("order", order).withColumn("slot", F.floor(earlier_share * slots))
     by_slot = placed.groupBy("source_key", "source", "slot").agg(F.sum("size").alias("words"))
     targets = source_targets(by_slot.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_epochs)
     targets = targets.withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
     earlier = Window.partitionBy("source_key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     ahead = (by_slot.drop("source").withColumn("ahead", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
              .drop("words").join(targets, "source_key"))
-    in_slot = (Window.partitionBy("source_key", "slot").orderBy("order", "doc_id")
+    in_slot = (Window.partitionBy("source_key", "slot").orderBy("order", "doc_id", "size")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     part = F.round(F.col("target")).cast("long") - F.col("epochs") * F.col("source_size")
@@ -91,9 +101,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A document that the mix takes in part appears whole.
     """
     row_id, copies, copy = (spare_name(docs, n) for n in ("mixed_id", "mixed_copies", "mixed_copy"))
-    shares = (mix(docs, **options).where("taken > 0")
+    docs = with_ids(docs)
+    shares = (taken_words(docs, **options).where("taken > 0")
               .groupBy(F.col("doc_id").alias(row_id))
               .agg(F.max(F.ceil(F.col("taken") / F.col("size")).cast("int")).alias(copies)))
-    return (docs.join(shares, F.col("doc_id") == F.col(row_id))
-            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
-            .select(*docs.columns))
+    return as_given(docs.join(shares, F.col("doc_id") == F.col(row_id))
+                    .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+                    .select(*docs.columns))

@@ -11,7 +11,7 @@ Characters without a piece, the space mark itself included, are spelled in byte
 pieces, which makes decoding exact for every text.
 
 Defined results for unusual input: null and empty texts have no pieces; repeated
-rows get equal pieces; an empty table gives an empty result.
+rows get equal pieces; a row without an id is drawn by its text; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from floorcast.llm.text import as_given, with_ids
+
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 CHUNK = re.compile(r" +[^ ]*")
@@ -157,8 +159,11 @@ class PieceSampler:
             total = np.add.reduceat(chance, group)
             forward[to_node[first[low:high]]] = top + np.log(total)
             chance /= np.repeat(total, n)
-            run = np.cumsum(chance)
-            run -= np.repeat(run[group] - chance[group], n)
+            # Each node's sums are taken on their own, so they don't depend on what else is laid out.
+            run = chance.copy()
+            for nth in range(1, int(n.max())):
+                at = group[n > nth] + nth
+                run[at] += run[at - 1]
             run[group + n - 1] = 1
             made.sums[edges] = run
         made.back, made.ids = length.astype(np.int32), piece.astype(np.int32)
@@ -251,7 +256,8 @@ def sample_pieces(docs: DataFrame, model_file: str | None = None, seed: int = 0)
                 exact = [sampler.decode(p)[1:] == t.encode("utf-8", "surrogatepass") for p, t in zip(pieces, texts)]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "pieces": pieces, "n_pieces": counts, "lossless": exact})
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, pieces array<int>, n_pieces long, lossless boolean")
+    return as_given(with_ids(docs).select("doc_id", "text").mapInPandas(
+        encode, "doc_id long, pieces array<int>, n_pieces long, lossless boolean"))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:

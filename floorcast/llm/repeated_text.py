@@ -19,7 +19,8 @@ suffixes of the whole set are sorted again.
 
 Defined results for unusual input: null and empty texts have no bytes; texts
 shorter than ``window`` lose nothing; rows that repeat an id are parts of one
-document and all lose the stretches found in any of them; an empty table gives an empty result.
+document and all lose the stretches found in any of them; documents without an
+id come after all others; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorcast.llm.text import staged
+from floorcast.llm.text import as_given, staged, with_ids
 
 WINDOW, GRAM = 50, 16
 SEVERAL = 64
@@ -439,6 +440,7 @@ def _unpacked(blob: bytes) -> bytes:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the bytes that stay) of every document."""
+    docs = with_ids(docs)
     by_doc = covered_stretches(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -455,5 +457,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((i, len(data) + removed, removed, spans, hashlib.sha256(data).hexdigest(), data))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return (docs.select("doc_id", "text").join(by_doc, "doc_id", "left")
-            .mapInPandas(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+    return as_given(docs.select("doc_id", "text").join(by_doc, "doc_id", "left").mapInPandas(
+        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))

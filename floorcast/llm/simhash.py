@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorcast.llm.components import connected_components
-from floorcast.llm.text import spare_name, staged
+from floorcast.llm.text import as_given, spare_name, staged, with_ids
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -123,8 +123,8 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return dealt.repartition("set").sortWithinPartitions("set").mapInPandas(verify, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """For each document its fingerprint and the smallest id it is linked to, itself included."""
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """doc_id, fingerprint and component_id of documents that all have an id."""
     marked = staged(fingerprints(docs, words), "simhash")
     distinct = staged(marked.groupBy("bits").agg(F.min("doc_id").alias("id")), "simhash")
     joined = connected_components(near_links(distinct, max_bits))
@@ -134,8 +134,20 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
                                                 "component_id")
 
 
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """For each document its fingerprint and the smallest id it is linked to, itself included.
+
+    That id is null in a group whose documents all lack one.
+    """
+    return as_given(_grouped(with_ids(docs), words, max_bits), "doc_id", "component_id")
+
+
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, with all columns, once."""
-    row_id = spare_name(docs, "kept_id")
-    kept = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias(row_id))
-    return docs.join(kept, F.col("doc_id") == F.col(row_id), "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near duplicates, with all columns, once.
+
+    Different texts with the same id stay or go together, so none is lost; a document
+    without an id stays if no other of its group has one.
+    """
+    row_id, docs = spare_name(docs, "kept_id"), with_ids(docs)
+    kept = _grouped(docs, words, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias(row_id))
+    return as_given(docs.join(kept, F.col("doc_id") == F.col(row_id), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -35,6 +35,24 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
+# Documents without an id get numbers from here on; ids of their own must be smaller.
+NO_ID = 1 << 62
+
+
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number from the text as doc_id where it is null, so that no step has to deal with nulls.
+
+    Rows without an id count as one document if their texts are equal.
+    """
+    text_number = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2)
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID) + text_number))
+
+
+def as_given(result: DataFrame, *columns: str) -> DataFrame:
+    """Turn the ids that :func:`with_ids` gave back to null."""
+    return result.withColumns({c: F.when(F.col(c) < NO_ID, F.col(c)) for c in columns or ("doc_id",)})
+
+
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

@@ -9,7 +9,7 @@ after its commit changes nothing, and one that broke off is written again.
 Defined results for unusual input: null and empty texts count no tokens; null
 sources and languages are groups of their own; a document repeated within a
 batch counts once (its last row in the order of change, source, language and
-text); deleting an unknown document does nothing; an empty table gives no rows.
+text); equal texts without an id are one document; deleting an unknown document does nothing; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorcast.llm.text import with_ids
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the byte-pair vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,6 +83,7 @@ class TokenTotals:
             return False
         ranks_file = ranks_file or default_ranks()
         name = os.path.basename(ranks_file).rsplit(".", 1)[0]
+        docs = with_ids(docs)
         counted = count_tokens(docs, ranks_file)
         one = (counted.groupBy("doc_id").agg(F.max(F.struct(*[c for c in counted.columns if c != "doc_id"])).alias("row"))
                .select("doc_id", "row.*"))

@@ -216,12 +216,13 @@ class ToxicityModel:
         """doc_id and score (0 to 1) of every whole text."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
-        def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             score = shared.value.scorer()
             for batch in batches:
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score(batch["text"].tolist())})
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(score(batch.column(1).to_pylist()), pa.float64())], ["doc_id", "score"])
 
-        return docs.select("doc_id", "text").mapInPandas(of, "doc_id long, score double")
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of, "doc_id long, score double")
 
     def below(self, docs: DataFrame, limit: float) -> DataFrame:
         """The rows of ``docs``, with all their columns, whose texts score less than ``limit``."""
