@@ -81,6 +81,12 @@ def test_feature_importance_finds_what_sets_the_price(spark, small_root, tmp_pat
     assert {"geo_id_freq", "measurable_impressions", "advertiser_id_bucket"} <= {r["block"] for r in got}
     assert sum(r["importance"] for r in got) == pytest.approx(1) and min(r["importance"] for r in got) >= 0
 
+    # Every training run counts, also with other settings, and none is fitted again.
+    again, other = ({r["run_id"] for r in jobs.reserve_price_training(spark, str(tmp_path), p).collect()}
+                    for p in (FEW, {**FEW, "max_depth": 2}))
+    got = jobs.run_feature_importance(spark, str(tmp_path), {"n_estimators": 5000}).collect()
+    assert {r["run_id"] for r in got} == again | other and [r["rank"] for r in got].count(1) == 2
+
 
 def test_reloaded_model_scores_as_fitted(spark, small_root, monkeypatch):
     def differing():
