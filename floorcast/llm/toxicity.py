@@ -148,7 +148,7 @@ def restore_span(span: str, model: CharacterModel) -> str:
 class Restorer:
     """Restores texts; remembers its readings, as the same words come again and again."""
 
-    def __init__(self, model: CharacterModel, remembered: int = 500_000):
+    def __init__(self, model: CharacterModel, remembered: int = 200_000):
         self.model, self.remembered, self.known = model, remembered, {}
 
     def __call__(self, text: str) -> str:
