@@ -102,7 +102,7 @@ def tamper_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      changed={"text": ascii_lower(F.col("text"))}, where=id_remainder(5) == 0)
     return manifest.versions().select(
         "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), "proof_sha256",
-        F.col("ancestors")[F.size("ancestors") - 1].alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
+        F.col("own_root").alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
 
 
 def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

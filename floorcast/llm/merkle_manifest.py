@@ -129,19 +129,20 @@ def _subroot_paths(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
     return found.assign(tree=ordered["source_tree"], position=0, subroot=nodes, whole=True)
 
 
-LEAVES_SCHEMA = "doc_id long, leaf string, subroot string, proof_sha256 string, ancestors array<string>"
+LEAVES_SCHEMA = "doc_id long, leaf string, subroot string, proof_sha256 string, ancestors array<string>, own_root string"
 
 
 def _leaf_versions(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
     """Each leaf's proof, and the nodes above it in its own version of the tree."""
     rows, nodes, paths = _siblings_inside(rows, above)
-    ancestors = []
+    ancestors, own_roots = [], []
     for node, changed, path in zip(nodes, rows["changed_leaf"], paths):
         node = changed or node
         ancestors.append([node := _digest(left + node + right) for left, right in path])
+        own_roots.append(node)
     return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "leaf": nodes, "subroot": above["subroot"].iloc[0],
                          "proof_sha256": [_digest("".join(a + b for a, b in path)) for path in paths],
-                         "ancestors": ancestors})
+                         "ancestors": ancestors, "own_root": own_roots})
 
 
 def _hand_down(tiers: list[DataFrame], roots: DataFrame, leaf_function: Callable, schema: str) -> DataFrame:
@@ -167,8 +168,8 @@ class Manifest:
         """One row per leaf: its place in the tree and the nodes that its own version copies.
 
         Returns doc_id, leaf, subroot, proof_sha256 (digest of all siblings up to the
-        root) and ancestors: the nodes from the leaf's parent to the root, computed from
-        the changed leaf if there is one.
+        root), ancestors: the nodes from the leaf's parent to the root, computed from the
+        changed leaf if there is one, and own_root, where they end.
         """
         start = self.top[-1].select("tree", "position", F.lit(None).cast("string").alias("subroot"),
                                     F.array().cast(PATH).alias("path"), F.lit(True).alias("whole"))

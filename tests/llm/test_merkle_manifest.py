@@ -59,7 +59,7 @@ def manifest_of(spark, rows):
 
 
 def rows_of(manifest):
-    return sorted(((r.doc_id, r.leaf, r.subroot, r.proof_sha256, r.ancestors[-1] if r.ancestors else None)
+    return sorted(((r.doc_id, r.leaf, r.subroot, r.proof_sha256, r.own_root)
                    for r in manifest.versions().collect()), key=str)
 
 
@@ -78,5 +78,9 @@ def test_equals_a_tree_in_memory(spark):
 def test_single_row_and_empty_table(spark):
     one = manifest_of(spark, [(1, "a", None, 1, "Text", "")])
     assert one.versions().first().ancestors == [] and one.versions().first().leaf == one.root
+    assert one.versions().first().own_root == one.root
+    # Changing the only row changes the root itself.
+    changed = manifest_of(spark, [(3, "a", None, 1, "Text", "")]).versions().first()
+    assert changed.own_root == leaf((3, "a", None, 1), "text") != changed.leaf
     none = manifest_of(spark, [])
     assert none.root is None and none.versions().count() == 0
