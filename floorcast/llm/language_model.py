@@ -15,8 +15,9 @@ time: with the other side fixed, each word needs only its own pairs.
 Chances of words that training never saw come from the words it saw once, so
 the probabilities of all known words and one unknown word add up to one.
 
-The most frequent words are listed to every task; all others meet their counts in
-a join, so the vocabulary may outgrow any machine.
+The counts of the most frequent words are listed to every task; all others meet
+theirs in a join, so the corpus may hold more words than fit any machine.  The
+vectors go to every task: two million words and 400 MB at a trillion tokens.
 
 Defined results for unusual input: null and empty texts are a single end token;
 rows that repeat an id, or equal texts without one, are scored
@@ -172,9 +173,10 @@ def totals_after(spark: SparkSession, before: np.ndarray, following: np.ndarray,
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before, following, share, unknown = shared.value
+        step = max(1, min(100, 20_000_000 // len(share)))
         for batch in batches:
-            for at in range(0, len(batch), 100):
-                item = batch["id"].to_numpy()[at:at + 100]
+            for at in range(0, len(batch), step):
+                item = batch["id"].to_numpy()[at:at + step]
                 score = np.exp(before[item] @ following.T)
                 whole = score @ share
                 yield pd.DataFrame({"item": item, "whole": whole, "unknown": score @ (share * unknown) / whole})
@@ -362,16 +364,17 @@ def least_listed(counts: DataFrame, listed: int) -> int:
 
 
 def train(docs: DataFrame, listed: int = LISTED) -> LanguageModel:
-    """Learn from all whole texts of ``docs``; ``listed`` bounds the words that every task is given."""
+    """Learn from all whole texts of ``docs``; ``listed`` bounds the words whose counts every task is given."""
     counts = staged(word_counts(docs), "word_counts")
-    frequent = counts.where(F.col("n") >= least_listed(counts, listed)).toPandas()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
+    vocabulary = int(VOCABULARY * total.tokens ** 0.5)
+    frequent = counts.where(F.col("n") >= least_listed(counts, max(listed, vocabulary))).toPandas()
     frequent["word"] = frequent["word"].map(bytes)
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
     words = frequent["word"].tolist()
     own = {END: 0} | {w: i for i, w in enumerate([w for w in words[:OWN_CLASS] if w != END][:OWN_CLASS - 1], 1)}
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     several = int((frequent["n"] > 1).sum())
-    items = {w: i for i, w in enumerate(words[:min(several, int(VOCABULARY * total.tokens ** 0.5))])}
+    items = {w: i for i, w in enumerate(words[:min(several, vocabulary)])}
     runs = staged(run_counts(docs, own, items), "run_counts")
     triples = runs.where(F.col("run") < CLASSES ** 3).toPandas()
     pair, width = F.col("run") - CLASSES ** 3, len(items) + ENDINGS
@@ -386,7 +389,7 @@ def train(docs: DataFrame, listed: int = LISTED) -> LanguageModel:
     unknown[class_tokens == 0] = 1
     # A class of words all seen once still leaves them half of its chance.
     unknown = np.where(class_tokens > 0, np.minimum(unknown, 0.5), unknown)
-    return LanguageModel(counts, dict(zip(words, frequent["n"].tolist())), own, total.tokens, total.words,
+    return LanguageModel(counts, dict(zip(words[:listed], frequent["n"].tolist())), own, total.tokens, total.words,
                          class_tokens, unknown, fit_log_bilinear(table),
                          train_word_vectors(pairs, items, once[OWN_CLASS:]))
 

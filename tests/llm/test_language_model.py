@@ -35,6 +35,8 @@ def test_scores(spark, rows):
     seen = Counter(w for i, t, _ in rows if i % 10 for w in words_of(t))
     total = sum(seen.values())
     assert (model.n_tokens, model.n_words) == (total, len(seen))
+    # Words have vectors of their own also beyond the listed ones.
+    assert len(model.vectors.items) > len(model.listed) == 300
     got = {r.doc_id: r for r in model.score(docs).collect()}
     assert len(got) == len(rows)
     classes = {w: model.own.get(w, lm.ending_class(w)) for w in seen}

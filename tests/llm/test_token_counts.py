@@ -38,3 +38,10 @@ def test_batches(spark):
     assert totals(rollup) == counted(state)
     assert rollup.commit("three", frame([]))
     assert totals(rollup) == counted(state)
+    assert rollup.version() == 3 and sum(r.documents for r in rollup.totals(1).collect()) == 63
+    # Totals of a commit that broke off before it was listed don't count, and are written again.
+    rollup.totals(1).write.parquet(f"{rollup.path}/totals/version=4")
+    assert totals(rollup) == counted(state)
+    assert rollup.commit("four", frame([]), deleted=spark.createDataFrame([(200,)], "doc_id long"))
+    del state[200]
+    assert totals(rollup) == counted(state)
