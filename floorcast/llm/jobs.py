@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcast.llm import (exact_dedup, language_model, lexical_search, line_dedup, merkle_manifest, mixing,
-                           piece_sampling, repeated_text, simhash, token_counts, toxicity, vector_search, warc)
+                           piece_sampling, repeated_text, simhash, toxicity, vector_search, warc)
 from floorcast.llm.text import ascii_lower, corpus_table
 from floorcast.session import new_work_dir
 
@@ -60,13 +60,6 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
-def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents, characters and tokens by source and language, counted as the first batch of a new rollup."""
-    totals = token_counts.TokenTotals(spark, new_work_dir(spark, "token_totals"))
-    totals.commit("documents", corpus_table(spark, tables_dir, "documents"))
-    return totals.totals()
-
-
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled SentencePiece segmentation of every document."""
     return piece_sampling.sample_pieces(corpus_table(spark, tables_dir, "documents"))
