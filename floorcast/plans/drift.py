@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,23 +148,54 @@ def price_band(priced: DataFrame) -> Column:
     return band
 
 
-def associations(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Mutual information of every ordered pair of integer ``columns``, in nats; null is a value.
+# Rows that a task counts at once.
+COUNTED_ROWS = 500_000
+
+
+def pair_counts(rows: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``pair, x, y, n``: how many rows hold each two values of each pair of integer columns.
 
-    All pairs are counted in one pass, combined before the shuffle.
+    A task counts its rows with NumPy, many at once, so only their different
+    values are shuffled instead of one row for every row and pair.
     """
+    columns, most = sorted({c for pair in pairs for c in pair}), COUNTED_ROWS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held).combine_chunks()
+            # Codes of the values, null among them.
+            coded = {c: pc.dictionary_encode(table[c].combine_chunks(), null_encoding="encode") for c in columns}
+            codes = {c: v.indices.to_numpy().astype(np.int64) for c, v in coded.items()}
+            for i, (a, b) in enumerate(pairs):
+                x, y = coded[a].dictionary, coded[b].dictionary
+                both, n = np.unique(codes[a] * len(y) + codes[b], return_counts=True)
+                yield pa.RecordBatch.from_pydict({"pair": pa.array(np.full(len(n), i, np.int32)), "x": x.take(pa.array(both // len(y))),
+                                                  "y": y.take(pa.array(both % len(y))), "n": pa.array(n.astype(np.int64))})
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= most:
+                yield from counted(held)
+                held, size = [], 0
+        if size:
+            yield from counted(held)
+
+    return (rows.select([F.col(c).cast("long").alias(c) for c in columns]).mapInArrow(count, "pair int, x long, y long, n long")
+            .groupBy("pair", "x", "y").agg(F.sum("n").alias("n")))
+
+
+def associations(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Mutual information of every ordered pair of integer ``columns``, in nats; null is a value."""
     spark = rows.sparkSession
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    cells = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("long").alias("x"),
-                                         F.col(b).cast("long").alias("y")) for a, b in pairs]))
-    counts = rows.select(cells.alias("c")).groupBy("c.a", "c.b", "c.x", "c.y").agg(F.count(F.lit(1)).alias("n"))
-    sums = counts.groupBy("a", "b").agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("rows"),
+    sums = pair_counts(rows, pairs).groupBy("pair").agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("rows"),
                                         F.sum(F.col("n") * F.log("n")).alias("n_log_n"))
     entropy, distinct, n = {}, {}, 0
     for r in sums.collect():  # one row per pair of columns
-        n = r["rows"]
-        distinct[r["a"], r["b"]] = r["distinct"]
-        entropy[r["a"], r["b"]] = math.log(n) - r["n_log_n"] / n if r["distinct"] > 1 else 0.0
+        n, pair = r["rows"], pairs[r["pair"]]
+        distinct[pair] = r["distinct"]
+        entropy[pair] = math.log(n) - r["n_log_n"] / n if r["distinct"] > 1 else 0.0
 
     def settled(x: float) -> float:
         return x if x >= SMALLEST else 0.0

@@ -65,3 +65,12 @@ def test_association_of_made_up_columns(spark):
     got = {(r.a, r.b): r for r in drift.associations(rows, ["a", "b", "c", "d"]).collect()}
     assert got["a", "b"].explained == pytest.approx(1) and got["b", "a"].explained == pytest.approx(0.699, abs=1e-3)
     assert got["a", "c"].mutual_information == 0 and got["a", "d"].explained is None and got["d", "a"].explained == 0
+
+
+def test_tasks_send_each_pair_of_values_once(spark, monkeypatch):
+    rows = spark.createDataFrame([(i % 3, None if i % 2 else 7) for i in range(600)], "a int, b int").coalesce(1)
+    counts = drift.pair_counts(rows, [("a", "a"), ("a", "b")])
+    want = {(0, i, i): 200 for i in range(3)} | {(1, i, b): 100 for i in range(3) for b in (None, 7)}
+    assert {tuple(r)[:3]: r.n for r in counts.collect()} == want
+    monkeypatch.setattr(drift, "COUNTED_ROWS", 1)
+    assert {tuple(r)[:3]: r.n for r in drift.pair_counts(rows, [("a", "a"), ("a", "b")]).collect()} == want
