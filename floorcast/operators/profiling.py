@@ -168,8 +168,16 @@ def roles_frame(spark, roles: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(list(roles.items()), "column_name string, role string")
 
 
+# Rows that one task compares as a whole.
+ROWS_COMPARED = 500_000
+
+
 def validation_counts(df: DataFrame, cfg: PriceConfig = DEFAULT) -> DataFrame:
-    """Rows failing each data check the CPM model depends on, all checks reported."""
+    """Rows failing each data check the CPM model depends on, all checks reported.
+
+    Whole rows are compared apart from the other checks, in as many partitions as
+    their number needs, so that a task's memory does not grow with the table.
+    """
     rev, meas, view = F.col(cfg.revenue), F.col(cfg.measurable), F.col(cfg.viewable)
     no_meas = meas.isNull() | (meas == 0)
     checks = {
@@ -180,10 +188,13 @@ def validation_counts(df: DataFrame, cfg: PriceConfig = DEFAULT) -> DataFrame:
         "negative_revenue": F.count_if(rev < 0),
         "viewable_over_measurable": F.count_if(view.isNotNull() & meas.isNotNull() & (view > meas)),
         "repeated_key": F.count(F.lit(1)) - F.count_distinct(F.col(cfg.key)),
-        "repeated_row": F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(c) for c in df.columns])),
+        "repeated_row": F.count(F.lit(1)),
     }
     wide = df.agg(*[v.cast("long").alias(k) for k, v in checks.items()])
-    return wide.unpivot([], list(checks), "check", "n_rows")
+    different = df.repartition(df.count() // ROWS_COMPARED + 1, *df.columns).distinct().agg(F.count(F.lit(1)).alias("different"))
+    # One row each.
+    return (wide.crossJoin(different).withColumn("repeated_row", F.col("repeated_row") - F.col("different"))
+            .unpivot([], list(checks), "check", "n_rows"))
 
 
 def arrival_lateness(df: DataFrame, cfg: PriceConfig = DEFAULT) -> DataFrame:

@@ -3,7 +3,9 @@
 import pytest
 
 from conftest import assert_matches_sql, duck
+from floorcast.operators.profiling import validation_counts
 from floorcast.plans import profile
+from floorcast.sources.tables import auctions
 
 CASES = [
     (profile.distinct_counts, profile.DISTINCT_COUNTS_SQL),
@@ -87,3 +89,12 @@ def test_infer_roles_matches_exact(spark, root):
     from floorcast.sources.tables import auctions
     exact = {r[0]: r[2] for r in duck(root).execute(profile.COLUMN_ROLES_SQL).fetchall()}
     assert infer_roles(auctions(spark, root)) == {c: exact[c] for c in profile.PROFILED_COLUMNS}
+
+
+def test_whole_rows_are_compared_in_parts(spark, small_root, monkeypatch):
+    rows = auctions(spark, small_root)
+    want = validation_counts(rows).collect()
+    monkeypatch.setattr("floorcast.operators.profiling.ROWS_COMPARED", rows.count() // 6)
+    checks = validation_counts(rows)
+    assert "REPARTITION_BY_NUM" in checks._jdf.queryExecution().executedPlan().toString()
+    assert checks.collect() == want
