@@ -7,7 +7,8 @@ the set that its gram names.  Copies within one task are settled before that,
 so a passage found in very many documents reaches its set only a few times.
 
 A short line in very many documents stands in a different string each time, all
-with the same gram.  Strings of such common grams are dealt out evenly instead
+with the same gram.  (A long passage in as many gives the same few strings again and
+again, which a set soon settles.)  Strings of such common grams are dealt out evenly instead
 and taken apart into their windows; a sum over equal windows then finds the
 first document of each, so no set grows with the number of documents.
 
@@ -42,8 +43,8 @@ WINDOW, GRAM = 50, 16
 SEVERAL = 64
 # Bytes of text handled at once, and behind each set.
 BLOCK_BYTES, SET_BYTES = 2 << 20, 3 << 20
-# A gram is common from about so many strings, counted in one of so many blocks.
-COMMON, COUNTED = 20_000, 32
+# A gram is common from about so many different strings, or so many times as many equal ones, counted in one of so many blocks.
+COMMON, EQUAL, COUNTED = 20_000, 10, 32
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -341,6 +342,11 @@ class Block:
             same = equal_strings(*cut_out(self.data, self.first, self.length))
             self.settled = self.doc > self.doc[np.unique(same, return_index=True)[1]][same]
 
+    def ends(self) -> np.ndarray:
+        """A hash of how each string begins and ends, which tells those with the same gram apart."""
+        hashes = gram_hashes(self.data)
+        return mixed_pair(hashes[self.first], hashes[self.first + self.length - GRAM]) if len(self.first) else self.key
+
     def packed(self, own: np.ndarray) -> bytes:
         text, _ = cut_out(self.data, self.first[own], self.length[own])
         return packed(np.array([len(own)], np.int64), np.diff(self.doc[own], prepend=0), self.start[own],
@@ -369,11 +375,12 @@ def common_grams(texts: DataFrame) -> np.ndarray:
         for part in in_blocks(batches, block_bytes):
             if crc32(b"%d %d" % part[0][:2]) % counted == 0:
                 block = Block(part)
-                gram, n = np.unique(block.key[~block.settled], return_counts=True)
-                yield pd.DataFrame({"gram": gram.view(np.int64), "n": n})
+                yield pd.DataFrame({"gram": block.key[~block.settled].view(np.int64), "ends": block.ends()[~block.settled].view(np.int64)})
 
-    grams = (texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= max(1, COMMON // COUNTED)).select("gram").toPandas())
+    least = max(1, COMMON // COUNTED)
+    grams = (texts.mapInPandas(count, "gram long, ends long").groupBy("gram", "ends").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("gram").agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("n"))
+             .where((F.col("different") >= least) | (F.col("n") >= EQUAL * least)).select("gram").toPandas())
     return np.sort(grams["gram"].to_numpy(np.int64).view(np.uint64))
 
 

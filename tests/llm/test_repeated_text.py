@@ -75,6 +75,16 @@ def test_no_set_grows_with_a_common_line(spark, monkeypatch):
     assert max(sizes) < 1.5 * np.median(sizes)
 
 
+def test_passage_cut_anywhere_is_not_written_window_by_window(spark, monkeypatch):
+    for name, value in (("COMMON", 200), ("COUNTED", 1), ("BLOCK_BYTES", 5000), ("SET_BYTES", 30_000)):
+        monkeypatch.setattr(repeated_text, name, value)
+    rng = random.Random(6)
+    passage = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300))
+    rows = [(i, passage[rng.randrange(100):rng.randrange(200, 300)]) for i in range(3000)]
+    dealt = repeated_text.dealt_strings(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert dealt.where("common is not null").count() == 0 < dealt.where("strings is not null").count()
+
+
 def test_interleaving_equals_sorting():
     rng = np.random.default_rng(1)
     strings = [bytes(rng.integers(97, 100, rng.integers(1, 30)).astype(np.uint8)) for _ in range(60)]
