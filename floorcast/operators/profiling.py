@@ -143,8 +143,9 @@ def infer_roles(df: DataFrame, cfg: PriceConfig = DEFAULT) -> dict[str, str]:
     cols = [c for c in df.columns if c not in cfg.unprofiled]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"c{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-                 sketch_distinct(df, c, 12).alias(f"a{i}")]
+        aggs += [F.count(c).alias(f"c{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        if "_id" in c:
+            aggs.append(sketch_distinct(df, c, 12).alias(f"a{i}"))
     s = df.agg(*aggs).first()
     rows = s["_rows"]
     roles, recount = {}, []
