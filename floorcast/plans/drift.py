@@ -258,7 +258,6 @@ def _distances(rows: DataFrame, columns: list[str], kind: str) -> DataFrame:
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each model input and CPM moved between the train and the test period."""
     model, trimmed = fit_feature_model(auctions(spark, root))
-    trimmed.unpersist()
     dated = model.transform(trimmed.where(F.col("date").isNotNull())).withColumn("is_test", F.col("date") >= F.lit(DEFAULT.cutoff))
     layout = model.layout
     return _distances(dated, layout.one_hot, "category").unionByName(

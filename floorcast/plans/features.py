@@ -24,10 +24,7 @@ from floorcast.sql import TRIMMED_ROWS_SQL
 
 
 def _trimmed_and_fitted(spark: SparkSession, root: str) -> tuple[FeatureModel, DataFrame]:
-    """The feature model and the trimmed rows, which are no longer cached: reading them once is only a filter."""
-    model, trimmed = fit_feature_model(auctions(spark, root))
-    trimmed.unpersist()
-    return model, trimmed
+    return fit_feature_model(auctions(spark, root))
 
 
 def _fitted(spark: SparkSession, root: str) -> tuple[FeatureModel, DataFrame]:

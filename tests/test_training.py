@@ -106,6 +106,11 @@ def test_reloaded_model_scores_as_fitted(spark, small_root, monkeypatch):
     assert differing() > 0
 
 
+def test_both_models_score_a_row_without_matching_rows_afterwards(spark, small_root):
+    plan = jobs.model_persist(spark, small_root, params=FEW)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
 def test_unseen_categories_come_from_the_train_period(spark, small_root, tmp_path):
     rows = auctions(spark, small_root)
     test_day = F.col("date") >= "2019-06-23"
