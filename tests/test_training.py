@@ -13,6 +13,7 @@ from floorcast.plans.features import UNSEEN_CATEGORY_SHARE_SQL
 from floorcast.plans.publish import SCORED_ROWS_SCHEMA, register_scored_rows
 from floorcast.sources.schemas import REPORT_COLUMNS
 from floorcast.sources.tables import auctions
+from floorcast.streaming import scoring
 
 FEW = {"n_estimators": 4, "max_depth": 3}
 
@@ -71,6 +72,20 @@ def test_saved_model_is_found_again_and_new_data_is_noticed(spark, small_root, t
     assert jobs.registry_path(spark, root, FEW) != before
 
 
+def test_model_is_fitted_for_scoring_jobs_without_scoring_and_streams_score_like_batches(spark, small_root, tmp_path, monkeypatch):
+    root, landing, out = (str(tmp_path / name) for name in ("tables", "landing", "scores"))
+    rows = auctions(spark, small_root)
+    rows.write.parquet(f"{root}/auction_results.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(price_model.PriceModel, "score", lambda *a: pytest.fail("scored while fitting"))
+        model, _ = jobs.model_for(spark, root, FEW)
+    for part in (0, 1):  # The stream stops in between.
+        rows.where(F.col("row_key") % 2 == part).write.parquet(f"{landing}/{part}")
+        scoring.start_stream_scoring(spark, model, landing, out, str(tmp_path / "checkpoint")).awaitTermination()
+    got, want = scoring.read_stream_scores(spark, out), jobs.score_rows(model, jobs.scoring_rows(rows))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
+
+
 def test_feature_importance_finds_what_sets_the_price(spark, small_root, tmp_path):
     # Made-up revenue: the price per impression follows from the device alone.
     rows = auctions(spark, small_root).where("measurable_impressions > 0 AND device_category_id IS NOT NULL")
